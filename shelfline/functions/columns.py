@@ -92,8 +92,13 @@ def about_value(bullets: Column) -> Column:
 
 
 def first_json_key(raw: Column) -> Column:
-    """First key, in source order, of a JSON object; null for bad JSON, non-objects and {}."""
-    return F.get(F.json_object_keys(raw), 0)
+    """First key, in source order, of a JSON object; null for bad JSON, non-objects and {}.
+
+    Spark's JSON reader stops after the first value, so text after the object
+    is rejected here explicitly.
+    """
+    whole_object = raw.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*\z")
+    return F.when(whole_object, F.get(F.json_object_keys(raw), 0))
 
 
 def image_url_value(hires: Column, src: Column, dynamic: Column) -> Column:

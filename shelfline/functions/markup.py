@@ -53,6 +53,8 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
         self.elements: list[Element] = []
+        # A comment ends a text node even though it is dropped.
+        self._text_break = False
 
     def _open(self, tag, attrs):
         values = {}
@@ -84,14 +86,15 @@ class _TreeBuilder(HTMLParser):
         if parent.tag in RAW_TEXT_TAGS:
             return
         kids = parent.children
-        if kids and isinstance(kids[-1], str):
+        if kids and isinstance(kids[-1], str) and not self._text_break:
             kids[-1] = kids[-1] + data
         else:
             kids.append(data)
+        self._text_break = False
 
     # Comments, declarations and processing instructions are dropped.
     def handle_comment(self, data):
-        pass
+        self._text_break = True
 
     def handle_decl(self, decl):
         pass

@@ -30,11 +30,33 @@ def build_session(master: str = "local[*]", app: str = "shelfline", shuffle_part
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Installed deployments already have it on every executor; otherwise the
+    package folder is zipped and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_shelfline_shipped", False):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="shelfline-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "shelfline"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
+    )
+    sc.addPyFile(archive)
+    sc._shelfline_shipped = True
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Settings the jobs rely on, applied only where the session left Spark's default."""
+    ship_package(spark)
     if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", _DEFAULT_ARROW_BATCH) == _DEFAULT_ARROW_BATCH:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", PAGE_ARROW_BATCH)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
