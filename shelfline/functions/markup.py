@@ -21,6 +21,8 @@ Reading rules:
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # HTML void elements: they never hold children.
@@ -41,76 +43,133 @@ class Element:
         self.children: list = []
         self.parent = parent
         cls = attrs.get("class")
-        self.classes = frozenset(cls.split()) if cls else frozenset()
+        self.classes = frozenset(cls.split()) if cls else _NO_CLASSES
 
     def get(self, name: str):
         return self.attrs.get(name)
 
 
-class _TreeBuilder(HTMLParser):
+_NO_CLASSES = frozenset()
+
+
+class _Tree:
+    """Tree under construction: open-element stack, document-order element list."""
+
+    __slots__ = ("root", "stack", "elements", "text_break")
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
         self.elements: list[Element] = []
         # A comment ends a text node even though it is dropped.
-        self._text_break = False
+        self.text_break = False
 
-    def _open(self, tag, attrs):
-        values = {}
-        for name, value in attrs:
-            values[name] = "" if value is None else value
+    def start(self, tag: str, attrs: dict, self_closing: bool) -> Element:
         parent = self.stack[-1]
-        el = Element(tag, values, parent)
+        el = Element(tag, attrs, parent)
         parent.children.append(el)
         self.elements.append(el)
-        return el
-
-    def handle_starttag(self, tag, attrs):
-        el = self._open(tag, attrs)
-        if tag not in VOID_TAGS:
+        if not self_closing and tag not in VOID_TAGS:
             self.stack.append(el)
+        return el
 
-    def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         stack = self.stack
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag == tag:
                 del stack[i:]
                 return
 
-    def handle_data(self, data):
+    def data(self, text: str) -> None:
         parent = self.stack[-1]
         if parent.tag in RAW_TEXT_TAGS:
             return
         kids = parent.children
-        if kids and isinstance(kids[-1], str) and not self._text_break:
-            kids[-1] = kids[-1] + data
+        if kids and not self.text_break and isinstance(kids[-1], str):
+            kids[-1] = kids[-1] + text
         else:
-            kids.append(data)
-        self._text_break = False
-
-    # Comments, declarations and processing instructions are dropped.
-    def handle_comment(self, data):
-        self._text_break = True
-
-    def handle_decl(self, decl):
-        pass
+            kids.append(text)
+        self.text_break = False
 
-    def handle_pi(self, data):
-        pass
 
-    def unknown_decl(self, data):
-        pass
+# Start tag: name, then attribute text up to the first '>' outside quotes.
+_START_TAG = re.compile(r"""<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+_END_TAG = re.compile(r"</([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>")
+_ATTR = re.compile(r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in RAW_TEXT_TAGS}
 
 
-def parse(html: str) -> _TreeBuilder:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder
+def _attrs(html: str, start: int, stop: int) -> dict:
+    values = {}
+    for m in _ATTR.finditer(html, start, stop):
+        name, value = m.group(1, 2)
+        if value is None:
+            value = ""
+        else:
+            q = value[:1]
+            if (q == '"' or q == "'") and value[-1:] == q and len(value) >= 2:
+                value = value[1:-1]
+            if "&" in value:
+                value = unescape(value)
+        values[name.lower()] = value
+    return values
+
+
+def parse(html: str) -> _Tree:
+    """Build the element tree of ``html`` with the reading rules above."""
+    tree = _Tree()
+    n = len(html)
+    i = 0
+    find = html.find
+    while i < n:
+        j = find("<", i)
+        if j < 0:
+            text = html[i:]
+            tree.data(unescape(text) if "&" in text else text)
+            break
+        if j > i:
+            text = html[i:j]
+            tree.data(unescape(text) if "&" in text else text)
+        c = html[j + 1:j + 2]
+        if c == "/":
+            m = _END_TAG.match(html, j)
+            if m is not None:
+                tree.end(m.group(1).lower())
+                i = m.end()
+                continue
+            k = find(">", j)
+            if k < 0:
+                tree.data(html[j:])
+                break
+            i = k + 1
+            continue
+        if c == "!":
+            if html.startswith("<!--", j):
+                k = find("-->", j + 4)
+                tree.text_break = True
+                i = n if k < 0 else k + 3
+            else:
+                k = find(">", j)
+                i = n if k < 0 else k + 1
+            continue
+        if c == "?":
+            k = find(">", j)
+            i = n if k < 0 else k + 1
+            continue
+        m = _START_TAG.match(html, j) if c.isascii() and c.isalpha() else None
+        if m is None:
+            tree.data("<")
+            i = j + 1
+            continue
+        tag = m.group(1).lower()
+        a_start, a_stop = m.span(2)
+        self_closing = html[a_stop - 1:a_stop] == "/" if a_stop > a_start else False
+        tree.start(tag, _attrs(html, m.start(2) if a_stop > a_start else a_start, a_stop) if a_stop > a_start else {}, self_closing)
+        i = m.end()
+        if tag in RAW_TEXT_TAGS and not self_closing:
+            r = _RAW_END[tag].search(html, i)
+            i = n if r is None else r.start()
+    return tree
 
 
 def node_text(el: Element) -> str:

@@ -1,0 +1,35 @@
+"""The fast HTML reader builds the same tree as an html.parser-based builder, on every stored page."""
+
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from html_reference import reference_tree, shape
+from shelfline.functions import markup
+
+TRICKY = [
+    '<p class="a b" id=x><b>Slim</b> Fit &amp; <!-- c --> X<br/><img src=a.jpg alt="a>b"><script>var a="</div>";</script>tail</p>',
+    "<div><span>unclosed<div>inner</div></span></div></p>stray",
+    "<ul><li>one<li>two</ul>",
+    "a < b and c <> d <3 </ e>",
+    '<a href="/x?a=1&amp;b=2" data-x=\'q"\' checked>t</a>',
+    "<STYLE>p{}</style><Script type=x>if (a<b) {}</SCRIPT><P>x</P>",
+    "<!DOCTYPE html><?xml x?><![CDATA[z]]>text",
+    "&lt;b&gt; &#233; &eacute &notit;",
+]
+
+
+@pytest.mark.parametrize("html", TRICKY)
+def test_tricky_markup(html):
+    assert shape(markup.parse(html)) == shape(reference_tree(html))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_all_stored_pages(data_dir, folder):
+    mismatches = []
+    for table in ("listing_pages", "product_pages"):
+        for html in pq.read_table(os.path.join(data_dir, folder, f"{table}.parquet"), columns=["html"]).column("html").to_pylist():
+            if html is not None and shape(markup.parse(html)) != shape(reference_tree(html)):
+                mismatches.append(html[:80])
+    assert mismatches == []
