@@ -158,3 +158,20 @@ def capture_durations(spark: SparkSession, root: str) -> DataFrame:
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), span.alias("seconds")
     ).select("run_id", F.lit(None).cast("string").alias("category"), "first_at", "last_at", "seconds")
     return per.unionByName(per_run)
+
+
+def capture_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and category, page numbers missing between the first and last kept listing page.
+
+    A gap means a result page was never captured, so the paging cutoff skips
+    over it; the collector should capture those pages again.
+    """
+    kept = L.kept_pages(P.listing_health(Tables(spark, root).listing_pages).select("snapshot_id", "run_id", "category", "page_no", "fetched_at"))
+    per = kept.groupBy("run_id", "category").agg(
+        F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page"), F.collect_set("page_no").alias("_pages")
+    )
+    missing = F.array_except(F.sequence(F.lit(1), F.col("last_page")), F.col("_pages"))
+    return per.select(
+        "run_id", "category", "first_page", "last_page",
+        F.size("_pages").alias("pages_kept"), F.array_sort(missing).alias("missing_pages"),
+    ).where(F.size("missing_pages") > 0)
