@@ -7,7 +7,7 @@ resolution) is done with native Spark column expressions.
 
 Reading rules:
 
-* tag and attribute names ignore case; character references are decoded in
+* tag and attribute names ignore case; character entities are decoded in
   text and attribute values;
 * ``script`` and ``style`` content and comments are neither elements nor text;
 * void elements have no children; an end tag closes the most recent open

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators import pages as P
+from shelfline.session import checkpoint_root
 
 SAVED_COLS = [
     "category", "id", "url", "title", "price", "rating", "brand", "color", "facts",
@@ -76,8 +77,19 @@ def capture_fields(wanted: DataFrame, product_pages: DataFrame) -> DataFrame:
     return P.apply_overrides(P.product_fields(P.product_parsed(pages, usable_only=True))).drop("url", "id")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint, so a plan used twice runs its Python passes once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def saved_rows(chosen: DataFrame, product_pages: DataFrame, extra=("run_id",)) -> DataFrame:
-    """Attach extracted fields to chosen (category, id, url, snapshot_id, ...) rows."""
+    """Attach extracted fields to chosen (category, id, url, snapshot_id, ...) rows.
+
+    ``chosen`` feeds both the semi-join and the final join; it is checkpointed
+    first so the passes behind it run once.
+    """
+    chosen = materialise(chosen)
     fields = capture_fields(chosen, product_pages)
     return attach_fields(chosen, fields, extra)
 

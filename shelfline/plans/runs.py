@@ -20,7 +20,7 @@ from shelfline.operators import links as L
 from shelfline.operators import pages as P
 from shelfline.plans import common
 from shelfline.plans.common import Tables
-from shelfline.session import checkpoint_root, scratch_path
+from shelfline.session import scratch_path
 
 BRONZE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -111,10 +111,7 @@ def bronze_append(spark: SparkSession, root: str, run_id: str | None = None) ->
     return out.select("category", "id", "run_id", "url", "title", "fetched_at")
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+_materialise = I.materialise
 
 
 def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: str | None = None) -> DataFrame:
@@ -333,13 +330,13 @@ def image_format_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def link_funnel(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     t = Tables(spark, root)
-    cut = common.cutoff(t)
+    cut = _materialise(common.cutoff(t))
     groups = cut.select("run_id", "category").distinct()
     anchors = L.listing_links(cut.where("used"))
     plinks = L.with_url(L.product_links(anchors))
     new = L.new_links(cut, common.legacy_seen(t))
     captured_urls = t.product_pages.select("url").distinct()
-    fs = I.first_success(new, common.usable_first(t))
+    fs = _materialise(I.first_success(new, common.usable_first(t)))
     capped = I.category_cap(fs, n)
     k = ["run_id", "category"]
     parts = [
@@ -363,7 +360,7 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     caps = P.one_per_capture(t.listing_pages.select("snapshot_id", "run_id", "category", "fetched_at"))
     runs = caps.select("run_id").distinct()
     groups = runs.crossJoin(F.broadcast(t.category_nodes.select("category"))).unionByName(caps.select(*k)).distinct()
-    cut = common.cutoff(t)
+    cut = _materialise(common.cutoff(t))
     used = cut.where("used")
     links = L.product_links(L.listing_links(used))
     hist = history_replay(spark, root)

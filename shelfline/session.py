@@ -37,21 +37,26 @@ def build_session(master: str = "local[*]", app: str = "shelfline", shuffle_part
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
-    Installed deployments already have it on every executor; otherwise the
-    package folder is zipped and added with ``addPyFile``.
+    When the checkpoint folder is on shared cluster storage the package is
+    expected to be installed on the executors already. For local folders the
+    package is zipped into the checkpoint folder and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     if getattr(sc, "_shelfline_shipped", False):
         return
+    sc._shelfline_shipped = True
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        return
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="shelfline-pkg-")
+    out_dir = os.path.join(local_path(root), f"package-{uuid.uuid4().hex[:12]}")
+    os.makedirs(out_dir, exist_ok=True)
     archive = shutil.make_archive(
         os.path.join(out_dir, "shelfline"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
     )
     sc.addPyFile(archive)
-    sc._shelfline_shipped = True
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -10,7 +10,7 @@ class Node:
         self.tag, self.attrs, self.parent, self.children = tag, attrs, parent, []
 
 
-class ReferenceTree(HTMLParser):
+class SlowTree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
@@ -56,8 +56,8 @@ class ReferenceTree(HTMLParser):
         self.text_break = True
 
 
-def reference_tree(html):
-    t = ReferenceTree()
+def slow_tree(html):
+    t = SlowTree()
     t.feed(html)
     t.close()
     return t

@@ -1,11 +1,11 @@
-"""The fast HTML reader builds the same tree as an html.parser-based builder, on every stored page."""
+"""The fast HTML reader builds the same tree as a slow html.parser-based builder, on every stored page."""
 
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
-from html_reference import reference_tree, shape
+from slow_tree import slow_tree, shape
 from shelfline.functions import markup
 
 TRICKY = [
@@ -22,7 +22,7 @@ TRICKY = [
 
 @pytest.mark.parametrize("html", TRICKY)
 def test_tricky_markup(html):
-    assert shape(markup.parse(html)) == shape(reference_tree(html))
+    assert shape(markup.parse(html)) == shape(slow_tree(html))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -30,6 +30,6 @@ def test_all_stored_pages(data_dir, folder):
     mismatches = []
     for table in ("listing_pages", "product_pages"):
         for html in pq.read_table(os.path.join(data_dir, folder, f"{table}.parquet"), columns=["html"]).column("html").to_pylist():
-            if html is not None and shape(markup.parse(html)) != shape(reference_tree(html)):
+            if html is not None and shape(markup.parse(html)) != shape(slow_tree(html)):
                 mismatches.append(html[:80])
     assert mismatches == []

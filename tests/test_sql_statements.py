@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from shelfline.plans import captures, listings, reference_sql, runs
+from shelfline.plans import captures, listings, sql_statements, runs
 
 JOBS = {
     "page_health": captures.page_health,
@@ -34,13 +34,13 @@ def canon(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql.NAMES)
+@pytest.mark.parametrize("name", sql_statements.NAMES)
 def test_matches_duckdb(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    expected = canon(con.execute(reference_sql.statement(name)).fetchall())
+    expected = canon(con.execute(sql_statements.statement(name)).fetchall())
     got = canon(JOBS[name](spark, root).collect())
     assert got == expected
