@@ -77,13 +77,16 @@ def _run(query, stop_after_batches: int | None):
 class IncrementalIngest:
     """Ingest listing captures as they arrive: every new healthy product once per category, no cap.
 
-    State lives in tables, not in a watermark: parsed listing captures are
-    appended to a capture table, and saved products to the bronze table
-    (partitioned by category). A micro-batch recomputes the (run, category)
-    groups it touched from all captures received so far and appends only
-    (category, id) pairs the bronze table does not hold, so a replayed batch
-    adds nothing and a saved row is never rewritten. Product pages and legacy
-    bronze files are read whole once per start.
+    State lives in tables, not in a watermark, so no capture is dropped for
+    lateness. Each micro-batch parses its listing captures and appends them,
+    tagged with the batch id, to a capture table. Once the stream has
+    consumed what is available, a commit step recomputes the (run, category)
+    groups touched by uncommitted batches from all captures received so far,
+    and appends to the bronze table (partitioned by category) only the
+    (category, id) pairs it does not hold yet. Arrival order within one
+    invocation therefore does not change the result, a replayed batch or a
+    repeated commit adds nothing, and a saved row is never rewritten.
+    Product pages and legacy bronze files are read whole once per start.
     """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, origin: str = C.SHOP_ORIGIN):
@@ -93,9 +96,10 @@ class IncrementalIngest:
         base = work_dir or scratch_path(spark, "incremental")
         self.captures_path = f"{base}/captures"
         self.bronze_path = f"{base}/bronze"
+        self.commits_path = f"{base}/commits"
         self.checkpoint_path = f"{base}/checkpoint"
 
-    def _prepare_static(self):
+    def _static(self):
         checkpoint_root(self.spark)
         product_pages = read_table(self.spark, self.root, "product_pages")
         seen = B.seen_ids(read_table(self.spark, self.root, "bronze_files")).checkpoint()
@@ -103,12 +107,26 @@ class IncrementalIngest:
         fields = I.capture_fields(first, product_pages).checkpoint()
         return seen, first, fields
 
-    def _batch(self, batch: DataFrame, batch_id: int, seen, first, fields) -> None:
-        spark = self.spark
-        parsed = P.listing_captures(batch).select(*[c.split()[0] for c in CAPTURE_STATE.split(", ")])
+    def _append_captures(self, batch: DataFrame, batch_id: int) -> None:
+        cols = [c.split()[0] for c in CAPTURE_STATE.split(", ")]
+        parsed = P.listing_captures(batch).select(*cols, F.lit(batch_id).cast("bigint").alias("batch_id"))
         parsed.write.mode("append").parquet(self.captures_path)
-        touched = batch.select("run_id", "category").distinct()
-        caps = P.one_per_capture(spark.read.schema(CAPTURE_STATE).parquet(self.captures_path))
+
+    def commit(self) -> None:
+        """Save the products of all groups touched since the last commit."""
+        spark = self.spark
+        stored = _read_or_none(spark, self.captures_path, CAPTURE_STATE + ", batch_id bigint")
+        if stored is None:
+            return
+        done = _read_or_none(spark, self.commits_path, "batch_id bigint")
+        last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+        upto = stored.agg(F.max("batch_id")).first()[0]
+        if upto is None or (last is not None and upto <= last):
+            return
+        fresh = stored if last is None else stored.where(F.col("batch_id") > last)
+        touched = fresh.select("run_id", "category").distinct()
+        seen, first, fields = self._static()
+        caps = P.one_per_capture(stored.drop("batch_id"))
         runs = caps.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
         group_caps = caps.join(touched, ["run_id", "category"], "left_semi")
         new = L.new_links(L.listing_cutoff(group_caps), seen, self.origin)
@@ -123,19 +141,23 @@ class IncrementalIngest:
             chosen = chosen.join(held.select("category", "id"), ["category", "id"], "left_anti")
         rows = I.attach_fields(chosen, fields).checkpoint()
         rows.select(*INGEST_COLUMNS).write.mode("append").partitionBy("category").parquet(self.bronze_path)
+        spark.createDataFrame([(upto,)], "batch_id bigint").write.mode("append").parquet(self.commits_path)
 
     def run(self, source_path: str | None = None, max_files_per_trigger: int | None = None,
             stop_after_batches: int | None = None) -> None:
-        seen, first, fields = self._prepare_static()
+        """Consume the available listing captures, then commit (unless stopped early)."""
+        checkpoint_root(self.spark)
         src = source_path or table_path(self.root, "listing_pages")
         stream = _stream(self.spark, src, LISTING_PAGES, max_files_per_trigger)
         query = (
-            stream.writeStream.foreachBatch(lambda df, bid: self._batch(df, bid, seen, first, fields))
+            stream.writeStream.foreachBatch(self._append_captures)
             .option("checkpointLocation", self.checkpoint_path)
             .trigger(availableNow=True)
             .start()
         )
         _run(query, stop_after_batches)
+        if stop_after_batches is None:
+            self.commit()
 
     def result(self) -> DataFrame:
         held = _read_or_none(self.spark, self.bronze_path, INGEST_SCHEMA)
