@@ -420,10 +420,33 @@ def bronze_csv_export(spark: SparkSession, root: str, out_path: str | None = Non
         F.concat("header", F.array_join(F.transform("_lines", lambda x: x["line"]), "")).alias("content"),
     )
     path = out_path or scratch_path(spark, "bronze-csv")
-    # One text file per category, holding the file content exactly.
+    write_csv_files(out, path)
+    return out
+
+
+def write_csv_files(files: DataFrame, path: str) -> None:
+    """Write each row's content as the file ``<path>/<file_name>``.
+
+    Spark's text writer puts each file's single row into its own part file;
+    the part files this call wrote are then renamed to their file names.
+    """
+    staging = f"{path.rstrip('/')}/_staging"
     # Content always ends with CRLF; the text writer adds that last line end back.
     body = F.expr("substring(content, 1, length(content) - 2)")
-    out.select("category", body.alias("content")).write.mode("overwrite").partitionBy("category").option(
+    files.select("file_name", body.alias("content")).write.mode("overwrite").partitionBy("file_name").option(
         "lineSep", "\r\n"
-    ).text(path)
-    return out
+    ).text(staging)
+    spark = files.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stage = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = stage.getFileSystem(conf)
+    for part_dir in fs.listStatus(stage):
+        name = part_dir.getPath().getName()
+        if not part_dir.isDirectory() or not name.startswith("file_name="):
+            continue
+        file_name = jvm.java.net.URLDecoder.decode(name[len("file_name="):], "UTF-8")
+        parts = [f for f in fs.listStatus(part_dir.getPath()) if f.getPath().getName().startswith("part-")]
+        if len(parts) == 1:
+            fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{file_name}"))
+    fs.delete(stage, True)

@@ -154,3 +154,20 @@ def test_typed_view(spark):
 
 def test_seen_ids_from_legacy_files(spark, root):
     assert legacy.seen_ids(spark, root).count() == 1
+
+
+def test_bronze_csv_export(spark, root, tmp_path):
+    import csv
+    import io
+    import os
+
+    out = str(tmp_path / "csv")
+    files = {r["file_name"]: r for r in runs.bronze_csv_export(spark, root, out_path=out).collect()}
+    assert sorted(files) == ["jeans_bronze.csv", "tees_bronze.csv"]
+    content = files["jeans_bronze.csv"]["content"]
+    with open(os.path.join(out, "jeans_bronze.csv"), encoding="utf-8", newline="") as f:
+        assert f.read() == content
+    assert content.endswith("\r\n")
+    recs = list(csv.reader(io.StringIO(content, newline="")))
+    assert recs[0] == ["id", "url", "title", "price", "rating", "brand", "color", "fact_id"]
+    assert [r[0] for r in recs[1:]] == sorted(r[0] for r in recs[1:])
