@@ -19,11 +19,14 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
+        self._read = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
 
 def run_order(listing_pages: DataFrame) -> DataFrame:
