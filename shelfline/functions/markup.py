@@ -101,13 +101,12 @@ _RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in RAW_TEXT_
 
 def _attrs(html: str, start: int, stop: int) -> dict:
     values = {}
-    for m in _ATTR.finditer(html, start, stop):
-        name, value = m.group(1, 2)
-        if value is None:
+    for name, value in _ATTR.findall(html, start, stop):
+        if not value:
             value = ""
         else:
-            q = value[:1]
-            if (q == '"' or q == "'") and value[-1:] == q and len(value) >= 2:
+            q = value[0]
+            if (q == '"' or q == "'") and len(value) >= 2 and value[-1] == q:
                 value = value[1:-1]
             if "&" in value:
                 value = unescape(value)
@@ -118,9 +117,14 @@ def _attrs(html: str, start: int, stop: int) -> dict:
 def parse(html: str) -> _Tree:
     """Build the element tree of ``html`` with the reading rules above."""
     tree = _Tree()
+    stack = tree.stack
+    elements = tree.elements
     n = len(html)
     i = 0
     find = html.find
+    start_tag = _START_TAG.match
+    end_tag = _END_TAG.match
+    void, raw = VOID_TAGS, RAW_TEXT_TAGS
     while i < n:
         j = find("<", i)
         if j < 0:
@@ -132,9 +136,13 @@ def parse(html: str) -> _Tree:
             tree.data(unescape(text) if "&" in text else text)
         c = html[j + 1:j + 2]
         if c == "/":
-            m = _END_TAG.match(html, j)
+            m = end_tag(html, j)
             if m is not None:
-                tree.end(m.group(1).lower())
+                tag = m.group(1).lower()
+                for k in range(len(stack) - 1, 0, -1):
+                    if stack[k].tag == tag:
+                        del stack[k:]
+                        break
                 i = m.end()
                 continue
             k = find(">", j)
@@ -156,19 +164,29 @@ def parse(html: str) -> _Tree:
             k = find(">", j)
             i = n if k < 0 else k + 1
             continue
-        m = _START_TAG.match(html, j) if c.isascii() and c.isalpha() else None
+        m = start_tag(html, j) if c.isascii() and c.isalpha() else None
         if m is None:
             tree.data("<")
             i = j + 1
             continue
         tag = m.group(1).lower()
         a_start, a_stop = m.span(2)
-        self_closing = html[a_stop - 1:a_stop] == "/" if a_stop > a_start else False
-        tree.start(tag, _attrs(html, m.start(2) if a_stop > a_start else a_start, a_stop) if a_stop > a_start else {}, self_closing)
+        if a_stop > a_start:
+            self_closing = html[a_stop - 1] == "/"
+            attrs = _attrs(html, a_start, a_stop)
+        else:
+            self_closing = False
+            attrs = {}
+        parent = stack[-1]
+        el = Element(tag, attrs, parent)
+        parent.children.append(el)
+        elements.append(el)
         i = m.end()
-        if tag in RAW_TEXT_TAGS and not self_closing:
-            r = _RAW_END[tag].search(html, i)
-            i = n if r is None else r.start()
+        if not self_closing and tag not in void:
+            stack.append(el)
+            if tag in raw:
+                r = _RAW_END[tag].search(html, i)
+                i = n if r is None else r.start()
     return tree
 
 
