@@ -105,6 +105,11 @@ def image_url_value(hires: Column, src: Column, dynamic: Column) -> Column:
     return F.coalesce(F.nullif(hires, F.lit("")), F.nullif(src, F.lit("")), first_json_key(dynamic))
 
 
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def product_id(url: Column) -> Column:
     """MD5 hex digest of the URL's UTF-8 bytes."""
     return F.md5(url)

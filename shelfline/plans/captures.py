@@ -192,7 +192,7 @@ def duplicate_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_health_daily(spark: SparkSession, root: str) -> DataFrame:
     h = P.listing_health(Tables(spark, root).listing_pages)
-    return h.groupBy(F.to_date("fetched_at").alias("day"), "category").agg(
+    return h.groupBy(C.utc_day(F.col("fetched_at")).alias("day"), "category").agg(
         F.count(F.lit(1)).alias("captures"),
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("ok", "suspect", "error", "missing")],
     )
@@ -200,7 +200,7 @@ def listing_health_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def product_health_daily(spark: SparkSession, root: str) -> DataFrame:
     u = P.product_usability(Tables(spark, root).product_pages)
-    return u.groupBy(F.to_date("fetched_at").alias("day")).agg(
+    return u.groupBy(C.utc_day(F.col("fetched_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("captures"),
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("error", "suspect", "missing")],
         F.count(F.when(F.col("status").isin("ok", "suspect") & ~F.col("has_title"), 1)).alias("no_title"),

@@ -64,7 +64,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     ship_package(spark)
     if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", _DEFAULT_ARROW_BATCH) == _DEFAULT_ARROW_BATCH:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", PAGE_ARROW_BATCH)
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
