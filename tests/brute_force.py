@@ -130,3 +130,72 @@ class Catalog:
                     saved.append(dict(rec, category=cat, id=pid, url=u, run_id=run, save_no=n, run_seq=seq))
             seen |= {(r["category"], r["id"]) for r in saved}
         return saved
+
+
+def kept_pages(catalog):
+    kept = {}
+    for r in catalog.listing:
+        k = (r["run_id"], r["category"], r["page_no"])
+        if k not in kept or (r["fetched_at"], -r["snapshot_id"]) > (kept[k]["fetched_at"], -kept[k]["snapshot_id"]):
+            kept[k] = r
+    return kept
+
+
+def cutoff(catalog):
+    """(run, category, page_no) -> (hrefs, has_next, used)."""
+    out = {}
+    kept = kept_pages(catalog)
+    groups = sorted({(k[0], k[1]) for k in kept})
+    for run, cat in groups:
+        ok_so_far = True
+        for k in sorted((k for k in kept if k[:2] == (run, cat)), key=lambda k: k[2]):
+            html = kept[k]["html"]
+            read = markup.read_listing(html) if html is not None else {"hrefs": [], "has_next": False}
+            used = bool(read["hrefs"]) and ok_so_far
+            out[k] = (read["hrefs"], read["has_next"], used)
+            ok_so_far = ok_so_far and bool(read["hrefs"]) and read["has_next"]
+    return out
+
+
+def listing_depth(catalog):
+    cut = cutoff(catalog)
+    res = {}
+    for run, cat in sorted({k[:2] for k in cut}):
+        pages = sorted((k[2], v) for k, v in cut.items() if k[:2] == (run, cat))
+        used = [p for p, v in pages if v[2]]
+        first_unused = next((i for i, (p, v) in enumerate(pages) if not v[2]), None)
+        if first_unused is None:
+            reason = "no_next" if not pages[-1][1][1] else "captures_end"
+        elif first_unused > 0 and not pages[first_unused - 1][1][1]:
+            reason = "no_next"
+        else:
+            reason = "no_anchors"
+        res[(run, cat)] = (len(pages), len(used), max(used) if used else None, reason)
+    return res
+
+
+def link_funnel(catalog, cap=20):
+    cut = cutoff(catalog)
+    captured = {p["url"] for p in catalog.products}
+    res = {}
+    for run, cat in sorted({k[:2] for k in cut}):
+        anchors = product_links = 0
+        ids, new_ids, cap_ids = set(), set(), set()
+        for k in sorted(k for k in cut if k[:2] == (run, cat)):
+            hrefs, _, used = cut[k]
+            if not used:
+                continue
+            anchors += len(hrefs)
+            for h in hrefs:
+                if h and "/dp/" in h:
+                    product_links += 1
+                    u = canon(h)
+                    pid = hashlib.md5(u.encode()).hexdigest()
+                    ids.add(pid)
+                    if (cat, pid) not in catalog.seen:
+                        new_ids.add(pid)
+                        if u in captured:
+                            cap_ids.add(pid)
+        usable = len(catalog.candidates(run, catalog.seen).get(cat, []))
+        res[(run, cat)] = (anchors, product_links, len(ids), len(new_ids), len(cap_ids), usable, min(usable, cap))
+    return res

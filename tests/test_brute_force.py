@@ -33,3 +33,16 @@ def test_capped_replay_matches(spark, folder):
     expected = sorted(key(r) + (r["run_seq"],) for r in catalog.replay(5))
     got = sorted(key(r.asDict()) + (r["run_seq"],) for r in runs.history_replay(spark, root, cap=5).collect())
     assert got == expected
+
+
+def test_listing_depth_and_funnel(spark, folder):
+    from brute_force import link_funnel, listing_depth
+    from shelfline.plans import listings
+
+    root, catalog = folder
+    depth = {(r["run_id"], r["category"]): (r["pages_kept"], r["pages_used"], r["max_page_used"], r["stop_reason"])
+             for r in listings.listing_depth(spark, root).collect()}
+    assert depth == listing_depth(catalog)
+    names = ["anchors", "product_links", "distinct_ids", "new_ids", "captured_ids", "usable_ids", "saved"]
+    funnel = {(r["run_id"], r["category"]): tuple(r[c] for c in names) for r in runs.link_funnel(spark, root).collect()}
+    assert funnel == link_funnel(catalog)
