@@ -86,7 +86,8 @@ class IncrementalIngest:
     (category, id) pairs it does not hold yet. Arrival order within one
     invocation therefore does not change the result, a replayed batch or a
     repeated commit adds nothing, and a saved row is never rewritten.
-    Product pages and legacy bronze files are read whole once per start.
+    Product pages and legacy bronze files are read whole at each commit;
+    only the captures of newly saved products are fully parsed.
     """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, origin: str = C.SHOP_ORIGIN):
@@ -102,10 +103,9 @@ class IncrementalIngest:
     def _static(self):
         checkpoint_root(self.spark)
         product_pages = read_table(self.spark, self.root, "product_pages")
-        seen = B.seen_ids(read_table(self.spark, self.root, "bronze_files")).checkpoint()
-        first = I.first_usable(P.product_usability(product_pages)).checkpoint()
-        fields = I.capture_fields(first, product_pages).checkpoint()
-        return seen, first, fields
+        seen = B.seen_ids(read_table(self.spark, self.root, "bronze_files"))
+        first = I.first_usable(P.product_usability(product_pages))
+        return seen, first, product_pages
 
     def _append_captures(self, batch: DataFrame, batch_id: int) -> None:
         cols = [c.split()[0] for c in CAPTURE_STATE.split(", ")]
@@ -125,7 +125,7 @@ class IncrementalIngest:
             return
         fresh = stored if last is None else stored.where(F.col("batch_id") > last)
         touched = fresh.select("run_id", "category").distinct()
-        seen, first, fields = self._static()
+        seen, first, product_pages = self._static()
         caps = P.one_per_capture(stored.drop("batch_id"))
         runs = caps.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
         group_caps = caps.join(touched, ["run_id", "category"], "left_semi")
@@ -139,7 +139,7 @@ class IncrementalIngest:
         held = _read_or_none(spark, self.bronze_path, INGEST_SCHEMA)
         if held is not None:
             chosen = chosen.join(held.select("category", "id"), ["category", "id"], "left_anti")
-        rows = I.attach_fields(chosen, fields).checkpoint()
+        rows = I.materialise(I.saved_rows(chosen, product_pages))
         rows.select(*INGEST_COLUMNS).write.mode("append").partitionBy("category").parquet(self.bronze_path)
         spark.createDataFrame([(upto,)], "batch_id bigint").write.mode("append").parquet(self.commits_path)
 
