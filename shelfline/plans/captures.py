@@ -259,3 +259,18 @@ def approx_top_urls(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     caps = P.one_per_capture(Tables(spark, root).product_pages.select("snapshot_id", "url"))
     counts = caps.groupBy("url").agg(F.count(F.lit(1)).cast("double").alias("approx_captures"))
     return counts.orderBy(F.col("approx_captures").desc(), F.col("url")).limit(k)
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per product URL and extracted price, how many usable captures showed it and when.
+
+    Prices are the overridden price strings of captures a title gate keeps.
+    A URL with several rows changed price between captures. The grouping is a
+    partially aggregated group-by, so a URL with very many captures is reduced
+    before the shuffle.
+    """
+    rows = P.apply_overrides(_kept_fields(spark, root)).select("url", "price", "fetched_at")
+    per = rows.groupBy("url", "price").agg(
+        F.count(F.lit(1)).alias("captures"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    return per.select("url", "price", "captures", "first_seen", "last_seen")

@@ -171,3 +171,23 @@ def test_bronze_csv_export(spark, root, tmp_path):
     recs = list(csv.reader(io.StringIO(content, newline="")))
     assert recs[0] == ["id", "url", "title", "price", "rating", "brand", "color", "fact_id"]
     assert [r[0] for r in recs[1:]] == sorted(r[0] for r in recs[1:])
+
+
+def test_price_history(spark, root):
+    from shelfline.plans import captures
+
+    got = {(r["url"], r["price"]): r["captures"] for r in captures.price_history(spark, root).collect()}
+    assert got[(url(1), "29.99 $")] == 2
+    assert got[(url(2), "2999 $")] == 1
+    assert (url(9), None) not in got
+
+
+def test_capture_gaps(spark, tmp_path):
+    listing = [
+        (1, "r1", "jeans", 1, ts(1, 1), ts(1, 1), listing_html([href(1)])),
+        (2, "r1", "jeans", 3, ts(1, 2), ts(1, 2), listing_html([href(2)])),
+        (3, "r1", "tees", 1, ts(1, 3), ts(1, 3), listing_html([href(3)])),
+    ]
+    root = write_tables(spark, str(tmp_path / "g"), listing_pages=listing, category_nodes=[("jeans", "n", 1)])
+    got = [(r["run_id"], r["category"], r["missing_pages"]) for r in listings.capture_gaps(spark, root).collect()]
+    assert got == [("r1", "jeans", [2])]
