@@ -125,7 +125,7 @@ def _remove_dot_segments(path: Column) -> Column:
         .when(s == ".", acc)
         .otherwise(F.concat(acc, F.array(s))),
     )
-    last = F.element_at(segs, -1)
+    last = F.try_element_at(segs, F.lit(-1))
     folded = F.when(last.isin(".", ".."), F.concat(folded, F.array(F.lit("")))).otherwise(folded)
     has_dots = path.rlike(r"(^|/)\.\.?(/|$)")
     return F.when(has_dots, F.concat(F.lit("/"), F.array_join(folded, "/"))).otherwise(path)

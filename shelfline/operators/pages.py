@@ -41,13 +41,15 @@ def product_health(product_pages: DataFrame) -> DataFrame:
     return one_per_capture(with_health(product_pages).drop("html"))
 
 
-def product_usability(product_pages: DataFrame) -> DataFrame:
+def product_usability(product_pages: DataFrame, probe_errors: bool = False) -> DataFrame:
     """Distinct product captures with has_title and usable.
 
-    Only captures that are neither missing nor errors are probed for a title
-    element; the probe builds no tree and stops at the first hit.
+    Captures that are neither missing nor errors are probed for a title
+    element (error captures too with ``probe_errors``); the probe builds no
+    tree and stops at the first hit.
     """
-    df = with_health(product_pages).withColumn("_probe", F.col("status").isin("ok", "suspect"))
+    probe = F.col("html").isNotNull() if probe_errors else F.col("status").isin("ok", "suspect")
+    df = with_health(product_pages).withColumn("_probe", probe)
     probed = passes.title_probe(df, parse_col="_probe")
     return one_per_capture(
         probed.withColumn("has_title", F.coalesce("has_title", F.lit(False))).withColumn(

@@ -158,7 +158,7 @@ def base_field_overrides(spark: SparkSession, root: str) -> DataFrame:
     return hits.select(
         "snapshot_id",
         "field",
-        F.element_at("base", F.col("field")).alias("base_value"),
+        F.try_element_at("base", F.col("field")).alias("base_value"),
         "fact_value",
         F.col("field").isin(*C.OVERRIDABLE).alias("applied"),
     )

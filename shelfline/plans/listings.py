@@ -68,7 +68,7 @@ def link_pages(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     links = L.new_links(common.cutoff(t), common.legacy_seen(t)).drop("snapshot_id", "fetched_at")
-    caps = P.product_usability(t.product_pages).select(
+    caps = P.product_usability(t.product_pages, probe_errors=True).select(
         "url", "snapshot_id", F.col("fetched_at").alias("capture_at"), "status", "has_title"
     )
     return links.join(caps, "url").select(
