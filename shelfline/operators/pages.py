@@ -27,9 +27,17 @@ def one_per_capture(df: DataFrame) -> DataFrame:
 
 
 def listing_captures(listing_pages: DataFrame) -> DataFrame:
-    """Distinct listing captures with health and the listing pass (hrefs, has_next, buttons)."""
+    """Distinct listing captures with health and the listing pass (hrefs, has_next, buttons).
+
+    The parsed rows are hash-partitioned once by (run_id, category): that
+    layout serves the copy removal here and both paging windows downstream
+    (per page and per run and category) without further shuffles. Copies share
+    their snapshot_id and therefore their run and category.
+    """
     parsed = passes.listing_pass(with_health(listing_pages))
-    return one_per_capture(parsed)
+    if parsed.isStreaming:
+        return one_per_capture(parsed)
+    return parsed.repartition("run_id", "category").dropDuplicates(["run_id", "category", "snapshot_id"])
 
 
 def listing_health(listing_pages: DataFrame) -> DataFrame:
