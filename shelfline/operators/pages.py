@@ -49,8 +49,8 @@ def product_health(product_pages: DataFrame) -> DataFrame:
     return one_per_capture(with_health(product_pages).drop("html"))
 
 
-def product_usability(product_pages: DataFrame, probe_errors: bool = False) -> DataFrame:
-    """Distinct product captures with has_title and usable.
+def product_probed(product_pages: DataFrame, probe_errors: bool = False) -> DataFrame:
+    """Product rows (copies not removed) with has_title and usable.
 
     Captures that are neither missing nor errors are probed for a title
     element (error captures too with ``probe_errors``); the probe builds no
@@ -59,13 +59,16 @@ def product_usability(product_pages: DataFrame, probe_errors: bool = False) -> D
     probe = F.col("html").isNotNull() if probe_errors else F.col("status").isin("ok", "suspect")
     df = with_health(product_pages).withColumn("_probe", probe)
     probed = passes.title_probe(df, parse_col="_probe")
-    return one_per_capture(
-        probed.withColumn("has_title", F.coalesce("has_title", F.lit(False))).withColumn(
-            "usable", F.col("status").isin("ok", "suspect") & F.col("has_title")
-        )
+    return probed.withColumn("has_title", F.coalesce("has_title", F.lit(False))).withColumn(
+        "usable", F.col("status").isin("ok", "suspect") & F.col("has_title")
     )
 
 
+def product_usability(product_pages: DataFrame, probe_errors: bool = False) -> DataFrame:
+    """Distinct product captures with has_title and usable."""
+    return one_per_capture(product_probed(product_pages, probe_errors))
+
+
 def product_parsed(product_pages: DataFrame, usable_only: bool = False) -> DataFrame:
     """Distinct product captures with the full product pass.
 

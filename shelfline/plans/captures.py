@@ -242,7 +242,7 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 def latest_usable_capture(spark: SparkSession, root: str) -> DataFrame:
     """Most recent kept capture per url (ties: larger snapshot_id) with its overridden title and price."""
     t = Tables(spark, root)
-    u = P.product_usability(t.product_pages).where("usable")
+    u = P.product_probed(t.product_pages).where("usable")
     latest = u.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l")).select(
         "url", F.col("_l.snapshot_id").alias("snapshot_id"), F.col("_l.fetched_at").alias("fetched_at")
     )

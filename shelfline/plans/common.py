@@ -66,7 +66,8 @@ def legacy_seen(t: Tables) -> DataFrame:
 
 
 def usable_first(t: Tables) -> DataFrame:
-    return I.first_usable(P.product_usability(t.product_pages))
+    # A minimum is the same over copies, so copies need not be removed first.
+    return I.first_usable(P.product_probed(t.product_pages))
 
 
 def successes(t: Tables, run_id: str | None = None, seen: DataFrame | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ class IncrementalIngest:
         checkpoint_root(self.spark)
         product_pages = read_table(self.spark, self.root, "product_pages")
         seen = B.seen_ids(read_table(self.spark, self.root, "bronze_files"))
-        first = I.first_usable(P.product_usability(product_pages))
+        first = I.first_usable(P.product_probed(product_pages))
         return seen, first, product_pages
 
     def _append_captures(self, batch: DataFrame, batch_id: int) -> None:
