@@ -450,3 +450,29 @@ def write_csv_files(files: DataFrame, path: str) -> None:
         if len(parts) == 1:
             fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{file_name}"))
     fs.delete(stage, True)
+
+
+def spread_facts(rows: DataFrame, max_keys: int = 1000) -> DataFrame:
+    """Each fact key of ``rows.facts`` as its own column, after the other columns.
+
+    The key list is discovered with a distributed distinct and only the keys
+    reach the driver; more than ``max_keys`` distinct keys is an error rather
+    than an unbounded schema. A key equal to an existing column name is
+    prefixed with 'fact_'.
+    """
+    keys = [r[0] for r in rows.select(F.explode(F.map_keys("facts")).alias("k")).distinct().orderBy("k").limit(max_keys + 1).collect()]
+    if len(keys) > max_keys:
+        raise ValueError(f"more than {max_keys} distinct fact keys")
+    base = [c for c in rows.columns if c != "facts"]
+    taken = set(base)
+    cols = [F.col(c) for c in base]
+    for k in keys:
+        name = f"fact_{k}" if k in taken else k
+        taken.add(name)
+        cols.append(F.try_element_at(F.col("facts"), F.lit(k)).alias(name))
+    return rows.select(*cols)
+
+
+def facts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Saved products of the capped replay with every fact key spread into its own column."""
+    return spread_facts(history_replay(spark, root))

@@ -191,3 +191,16 @@ def test_capture_gaps(spark, tmp_path):
     root = write_tables(spark, str(tmp_path / "g"), listing_pages=listing, category_nodes=[("jeans", "n", 1)])
     got = [(r["run_id"], r["category"], r["missing_pages"]) for r in listings.capture_gaps(spark, root).collect()]
     assert got == [("r1", "jeans", [2])]
+
+
+def test_spread_facts(spark):
+    rows = spark.createDataFrame(
+        [("a", {"id": "x", "origin": "USA"}), ("b", {}), ("c", {"no._of_pockets": "2"})],
+        "id string, facts map<string,string>",
+    )
+    wide = runs.spread_facts(rows)
+    assert wide.columns == ["id", "fact_id", "no._of_pockets", "origin"]
+    got = {r["id"]: tuple(r) for r in wide.collect()}
+    assert got["a"] == ("a", "x", None, "USA") and got["b"] == ("b", None, None, None)
+    with pytest.raises(ValueError):
+        runs.spread_facts(rows, max_keys=2)
