@@ -1,0 +1 @@
+"""Column rules and the HTML reader used by the jobs."""

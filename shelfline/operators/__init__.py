@@ -1,0 +1 @@
+"""DataFrame operators: page passes, captures, links, runs and legacy bronze files."""

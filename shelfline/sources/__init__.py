@@ -1,0 +1 @@
+"""Input tables: declared schemas, checked reads and file streams."""
