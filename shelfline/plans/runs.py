@@ -115,7 +115,12 @@ _materialise = I.materialise
 
 
 def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: str | None = None) -> DataFrame:
-    """Replay every run in time order with the cap; each run skips products saved before it."""
+    """Replay every run in time order with the cap; each run skips products saved before it.
+
+    Each run replaces only its own (category, run_id) partitions and reads only
+    rows of earlier runs, so the replay can be restarted on the same
+    ``bronze_path`` after a failure and gives the same table.
+    """
     t = Tables(spark, root)
     path = bronze_path or scratch_path(spark, "bronze-history")
     runs = common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").collect()
@@ -128,7 +133,9 @@ def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: s
         saved = read_bronze(spark, path)
         mine = cands.where(F.col("run_id") == run)
         if saved is not None:
-            mine = mine.join(saved.select("category", "id"), ["category", "id"], "left_anti")
+            # Only earlier runs count as seen, so re-running a run after a failure rewrites the same rows.
+            earlier = saved.where(F.col("run_seq") < seq).select("category", "id")
+            mine = mine.join(earlier, ["category", "id"], "left_anti")
         capped = I.category_cap(mine, cap)
         rows = I.attach_fields(capped, fields, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(seq))
         write_run(rows, path)

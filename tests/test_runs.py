@@ -204,3 +204,10 @@ def test_spread_facts(spark):
     assert got["a"] == ("a", "x", None, "USA") and got["b"] == ("b", None, None, None)
     with pytest.raises(ValueError):
         runs.spread_facts(rows, max_keys=2)
+
+
+def test_history_replay_restarts_on_same_table(spark, root, tmp_path):
+    path = str(tmp_path / "hist")
+    first = keyed(runs.history_replay(spark, root, cap=2, bronze_path=path), "run_seq", "category", "id", "save_no")
+    again = keyed(runs.history_replay(spark, root, cap=2, bronze_path=path), "run_seq", "category", "id", "save_no")
+    assert first == again
