@@ -454,8 +454,9 @@ def write_csv_files(files: DataFrame, path: str) -> None:
             continue
         file_name = jvm.java.net.URLDecoder.decode(name[len("file_name="):], "UTF-8")
         parts = [f for f in fs.listStatus(part_dir.getPath()) if f.getPath().getName().startswith("part-")]
-        if len(parts) == 1:
-            fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{file_name}"))
+        target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{file_name}")
+        if len(parts) != 1 or not fs.rename(parts[0].getPath(), target):
+            raise RuntimeError(f"could not write {target}: it exists already or the writer made {len(parts)} parts")
     fs.delete(stage, True)
 
 
