@@ -58,6 +58,12 @@ def test_listing_links_stream_restart(spark, root, tmp_path):
 
 
 def test_health_windows_count_each_capture_once(spark, root):
-    got = jobs.stream_health_windows(spark, root).collect()
-    total = sum(r["captures"] for r in got)
-    assert total == captures.page_health(spark, root).where("kind = 'product'").count()
+    from pyspark.sql import functions as F
+
+    got = rows(jobs.stream_health_windows(spark, root), ["window_start", "window_end", "status", "captures"])
+    scan = captures.page_scan(spark, root).where("kind = 'product'").select("snapshot_id", "fetched_at")
+    health = captures.page_health(spark, root).where("kind = 'product'").join(scan, "snapshot_id")
+    batch = health.groupBy(F.window("fetched_at", "1 hour").alias("w"), "status").count().select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", F.col("count").alias("captures")
+    )
+    assert got == rows(batch, ["window_start", "window_end", "status", "captures"])
