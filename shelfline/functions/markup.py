@@ -55,7 +55,7 @@ _NO_CLASSES = frozenset()
 class _Tree:
     """Tree under construction: open-element stack, document-order element list."""
 
-    __slots__ = ("root", "stack", "elements", "text_break")
+    __slots__ = ("root", "stack", "elements", "text_break", "target")
 
     def __init__(self):
         self.root = Element("#document", {}, None)
@@ -63,6 +63,7 @@ class _Tree:
         self.elements: list[Element] = []
         # A comment ends a text node even though it is dropped.
         self.text_break = False
+        self.target = None
 
     def start(self, tag: str, attrs: dict, self_closing: bool) -> Element:
         parent = self.stack[-1]
@@ -114,9 +115,15 @@ def _attrs(html: str, start: int, stop: int) -> dict:
     return values
 
 
-def parse(html: str) -> _Tree:
-    """Build the element tree of ``html`` with the reading rules above."""
+def parse(html: str, stop_at_id: str | None = None) -> _Tree:
+    """Build the element tree of ``html`` with the reading rules above.
+
+    With ``stop_at_id``, reading stops as soon as the first element with that
+    id is complete (closed, or void); ``tree.target`` is that element.
+    """
     tree = _Tree()
+    target = None
+    target_depth = 0
     stack = tree.stack
     elements = tree.elements
     n = len(html)
@@ -144,6 +151,8 @@ def parse(html: str) -> _Tree:
                         del stack[k:]
                         break
                 i = m.end()
+                if target is not None and len(stack) < target_depth:
+                    break
                 continue
             k = find(">", j)
             if k < 0:
@@ -182,11 +191,18 @@ def parse(html: str) -> _Tree:
         parent.children.append(el)
         elements.append(el)
         i = m.end()
-        if not self_closing and tag not in void:
+        opens = not self_closing and tag not in void
+        if stop_at_id is not None and target is None and attrs.get("id") == stop_at_id:
+            target = el
+            if not opens:
+                break
+            target_depth = len(stack) + 1
+        if opens:
             stack.append(el)
             if tag in raw:
                 r = _RAW_END[tag].search(html, i)
                 i = n if r is None else r.start()
+    tree.target = target
     return tree
 
 
@@ -362,6 +378,12 @@ def read_product(html: str) -> dict:
     }
 
 
+def read_title(html: str) -> dict:
+    """Node text of the first productTitle element (None if absent), reading no further than it."""
+    tree = parse(html, stop_at_id="productTitle")
+    return {"title_raw": None if tree.target is None else node_text(tree.target)}
+
+
 class _TitleProbe(HTMLParser):
     """Stops at the first element whose id is 'productTitle' (no tree is built)."""
 

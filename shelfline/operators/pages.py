@@ -81,6 +81,13 @@ def product_parsed(product_pages: DataFrame, usable_only: bool = False) -> DataF
     return one_per_capture(parsed)
 
 
+def product_titles(product_pages: DataFrame, usable_only: bool = False) -> DataFrame:
+    """Distinct product captures with title_raw only, read up to the first productTitle element."""
+    df = with_health(product_pages)
+    flag = F.col("status").isin("ok", "suspect") if usable_only else F.col("html").isNotNull()
+    return one_per_capture(passes.title_pass(df.withColumn("_parse", flag), parse_col="_parse"))
+
+
 def kept(parsed: DataFrame) -> DataFrame:
     """Captures a title gate keeps: html present, not an error, a productTitle element present."""
     return parsed.where(F.col("status").isin("ok", "suspect") & F.col("title_raw").isNotNull())

@@ -47,6 +47,7 @@ PRODUCT_FIELDS = [
 ]
 
 TITLE_FIELDS = [T.StructField("has_title", T.BooleanType())]
+TITLE_TEXT_FIELDS = [T.StructField("title_raw", T.StringType())]
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -121,3 +122,8 @@ def title_probe(df: DataFrame, html_col: str = "html", parse_col: str | None = N
         return {"has_title": markup.has_title_element(html)}
 
     return _run_pass(spread(df), html_col, TITLE_FIELDS, probe, parse_col)
+
+
+def title_pass(df: DataFrame, html_col: str = "html", parse_col: str | None = None) -> DataFrame:
+    """Adds title_raw (node text of the first productTitle element); reads each page only up to it."""
+    return _run_pass(spread(df), html_col, TITLE_TEXT_FIELDS, markup.read_title, parse_col)

@@ -42,9 +42,8 @@ def _parsed(spark, root, usable_only=False):
 
 
 def title_gate(spark: SparkSession, root: str) -> DataFrame:
-    return P.kept(_parsed(spark, root, usable_only=True)).select(
-        "snapshot_id", "url", "fetched_at", F.col("title_raw").alias("title")
-    )
+    titles = P.product_titles(Tables(spark, root).product_pages, usable_only=True)
+    return P.kept(titles).select("snapshot_id", "url", "fetched_at", F.col("title_raw").alias("title"))
 
 
 def interstitial_flag(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +82,8 @@ def _all_parsed(spark, root) -> DataFrame:
 
 
 def extract_title(spark: SparkSession, root: str) -> DataFrame:
-    return _all_parsed(spark, root).select("snapshot_id", C.title_value(F.col("title_raw")).alias("title"))
+    titles = P.product_titles(Tables(spark, root).product_pages).where(F.col("status") != "missing")
+    return titles.select("snapshot_id", C.title_value(F.col("title_raw")).alias("title"))
 
 
 def extract_price(spark: SparkSession, root: str) -> DataFrame:

@@ -33,3 +33,19 @@ def test_all_stored_pages(data_dir, folder):
             if html is not None and shape(markup.parse(html)) != shape(slow_tree(html)):
                 mismatches.append(html[:80])
     assert mismatches == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_title_reader_stops_early_with_the_same_title(data_dir, folder):
+    path = os.path.join(data_dir, folder, "product_pages.parquet")
+    for html in pq.read_table(path, columns=["html"]).column("html").to_pylist():
+        if html is not None:
+            assert markup.read_title(html)["title_raw"] == markup.read_product(html)["title_raw"]
+
+
+def test_title_reader_cases():
+    # The unclosed p stays inside the title until the div closes both.
+    html = '<div><span id="productTitle"><b>A</b> B<p>tail</div><span id="productTitle">2</span>'
+    assert markup.read_title(html)["title_raw"] == "ABtail" == markup.read_product(html)["title_raw"]
+    assert markup.read_title('<img id="productTitle"><p>x</p>')["title_raw"] == ""
+    assert markup.read_title("<p>none</p>")["title_raw"] is None
