@@ -96,9 +96,10 @@ def new_products_run(
     if existing is not None:
         seen = seen.unionByName(existing.where(F.col("run_id") != run).select("category", "id"))
     capped = I.category_cap(common.successes(t, run, seen), cap)
-    rows = I.saved_rows(capped, t.product_pages, extra=("run_id", "save_no"))
-    # The plan may read the table it replaces: cut the lineage before writing.
-    rows = _materialise(rows.withColumn("run_seq", F.lit(None).cast("int")))
+    rows = I.saved_rows(capped, t.product_pages, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(None).cast("int"))
+    if existing is not None:
+        # The plan reads the table it replaces: cut the lineage before writing.
+        rows = _materialise(rows)
     write_run(rows, path)
     return read_bronze(spark, path).where(F.col("run_id") == run).select(*SAVED, "save_no")
 
