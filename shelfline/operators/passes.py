@@ -101,9 +101,9 @@ def _run_pass(df: DataFrame, html_col: str, fields: list, reader, parse_col: str
     return df.mapInArrow(run, out_schema)
 
 
-def listing_pass(df: DataFrame, html_col: str = "html") -> DataFrame:
+def listing_pass(df: DataFrame, html_col: str = "html", parse_col: str | None = None) -> DataFrame:
     """Adds hrefs (result anchors, document order, null href kept), has_next and buttons; drops html."""
-    return _run_pass(spread(df), html_col, LISTING_FIELDS, markup.read_listing, None)
+    return _run_pass(spread(df), html_col, LISTING_FIELDS, markup.read_listing, parse_col)
 
 
 def product_pass(df: DataFrame, html_col: str = "html", parse_col: str | None = None) -> DataFrame:

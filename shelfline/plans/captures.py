@@ -50,8 +50,14 @@ def interstitial_flag(spark: SparkSession, root: str) -> DataFrame:
     from shelfline.operators import passes
 
     t = Tables(spark, root)
-    listing = P.one_per_capture(passes.listing_pass(t.listing_pages.where(F.col("html").isNotNull())))
-    product = P.one_per_capture(passes.product_pass(t.product_pages.where(F.col("html").isNotNull())))
+    # A qualifying button needs 'a-button-text' in its class; only a numeric character
+    # reference could spell it otherwise. Pages without either cannot qualify and are not parsed.
+    html = F.col("html")
+    gate = html.contains("a-button-text") | html.contains("&#")
+    lp = t.listing_pages.where(html.isNotNull()).withColumn("_parse", gate)
+    pp = t.product_pages.where(html.isNotNull()).withColumn("_parse", gate)
+    listing = P.one_per_capture(passes.listing_pass(lp, parse_col="_parse"))
+    product = P.one_per_capture(passes.product_pass(pp, parse_col="_parse"))
     return listing.select(
         F.lit("listing").alias("kind"), "snapshot_id", P.interstitial_flag(F.col("buttons")).alias("interstitial")
     ).unionByName(
