@@ -211,3 +211,13 @@ def test_history_replay_restarts_on_same_table(spark, root, tmp_path):
     first = keyed(runs.history_replay(spark, root, cap=2, bronze_path=path), "run_seq", "category", "id", "save_no")
     again = keyed(runs.history_replay(spark, root, cap=2, bronze_path=path), "run_seq", "category", "id", "save_no")
     assert first == again
+
+
+@pytest.mark.parametrize("category", ["jeans", "empty"])
+def test_silver_overwrite_replaces_one_category(spark, root, tmp_path, category):
+    out = runs.silver_overwrite(spark, root, category=category, silver_path=str(tmp_path / f"silver-{category}"))
+    got = keyed(out, "category", "id", "run_id")
+    hist = keyed(runs.history_replay(spark, root), "category", "id", "run_id")
+    ingest = keyed(runs.incremental_batch(spark, root), "category", "id", "run_id")
+    expected = sorted([r for r in hist if r[0] == category] + [r for r in ingest if r[0] != category])
+    assert got == expected
