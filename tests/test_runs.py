@@ -221,3 +221,33 @@ def test_silver_overwrite_replaces_one_category(spark, root, tmp_path, category)
     ingest = keyed(runs.incremental_batch(spark, root), "category", "id", "run_id")
     expected = sorted([r for r in hist if r[0] == category] + [r for r in ingest if r[0] != category])
     assert got == expected
+
+
+def test_image_jobs(spark, tmp_path):
+    import hashlib
+
+    listing = [(1, "r1", "jeans", 1, ts(1, 1), ts(1, 1), listing_html([href(1), href(2), href(3)], next_link=False))]
+    products = [
+        (1, url(1), ts(1, 2), ts(1, 2), product_html(title="A", image='src="https://img.example.com/a.jpg"')),
+        (2, url(2), ts(1, 2), ts(1, 2), product_html(title="B", image='src="https://img.example.com/b.jpg"')),
+        (3, url(3), ts(1, 2), ts(1, 2), product_html(title="C", image=None)),
+    ]
+    ida, idb = (hashlib.md5(url(n).encode()).hexdigest() for n in (1, 2))
+    jpeg, png = b"\xff\xd8\xff\xe0old", b"\x89PNG\r\n\x1a\nnew"
+    blobs = [
+        (ida, "https://img.example.com/a.jpg", ts(2), jpeg),
+        (ida, "https://img.example.com/a.jpg", ts(3), png),
+        ("f" * 32, "https://img.example.com/x.jpg", ts(3), b""),
+    ]
+    root = write_tables(spark, str(tmp_path / "img"), listing_pages=listing, product_pages=products, image_blobs=blobs,
+                        category_nodes=[("jeans", "n", 1)])
+    status = {r["id"]: r["image_status"] for r in runs.image_status(spark, root).collect()}
+    assert status[ida] == "stored" and status[idb] == "missing" and list(status.values()).count("no_url") == 1
+    manifest = {r["id"]: r for r in runs.image_manifest(spark, root).collect()}
+    assert sorted(manifest) == sorted([ida, idb])
+    assert bytes(manifest[ida]["content"]) == png and manifest[idb]["content"] is None
+    assert manifest[ida]["image_path"] == f"images/{ida}.jpg"
+    formats = {r["format"]: r["rows"] for r in runs.image_format_audit(spark, root).collect()}
+    assert formats == {"jpeg": 1, "png": 1, "empty": 1}
+    orphans = {(r["kind"], r["id"]) for r in runs.orphan_assets(spark, root).collect()}
+    assert orphans == {("image", "f" * 32)}
