@@ -251,3 +251,20 @@ def test_image_jobs(spark, tmp_path):
     assert formats == {"jpeg": 1, "png": 1, "empty": 1}
     orphans = {(r["kind"], r["id"]) for r in runs.orphan_assets(spark, root).collect()}
     assert orphans == {("image", "f" * 32)}
+
+
+def test_run_summary_totals(spark, root):
+    rows = runs.run_summary(spark, root).collect()
+    per_cat = [r for r in rows if r["category"] is not None]
+    per_run = {r["run_id"]: r for r in rows if r["category"] is None}
+    assert sorted((r["run_id"], r["category"]) for r in per_cat) == [
+        (run, cat) for run in ("r1", "r2") for cat in ("empty", "jeans", "tees")
+    ]
+    for run, total in per_run.items():
+        mine = [r for r in per_cat if r["run_id"] == run]
+        for c in ("saved", "pages_used", "product_links"):
+            assert total[c] == sum(r[c] for r in mine)
+    empty = [r for r in per_cat if r["category"] == "empty"]
+    assert all(r["saved"] == 0 and r["pages_used"] == 0 and r["span_seconds"] is None for r in empty)
+    r1_jeans = [r for r in per_cat if (r["run_id"], r["category"]) == ("r1", "jeans")][0]
+    assert r1_jeans["pages_used"] == 2 and r1_jeans["span_seconds"] == 540
