@@ -268,3 +268,16 @@ def test_run_summary_totals(spark, root):
     assert all(r["saved"] == 0 and r["pages_used"] == 0 and r["span_seconds"] is None for r in empty)
     r1_jeans = [r for r in per_cat if (r["run_id"], r["category"]) == ("r1", "jeans")][0]
     assert r1_jeans["pages_used"] == 2 and r1_jeans["span_seconds"] == 540
+
+
+def test_asset_paths_and_about_store(spark, root):
+    paths = runs.asset_paths(spark, root).collect()
+    assert paths
+    for r in paths:
+        assert r["bronze_path"] == f"{r['category']}_bronze.csv"
+        assert r["about_path"].rsplit("/", 1)[-1].rsplit(".", 1)[0] == r["id"]
+        assert r["image_path"] == f"images/{r['id']}.jpg"
+    stored = {r["id"]: r for r in runs.about_text_sink(spark, root).collect()}
+    assert sorted(stored) == sorted({r["id"] for r in paths})
+    assert all(r["path"] == f"about_item/{i}.txt" and r["about_text"] is not None for i, r in stored.items())
+    assert "" in {r["about_text"] for r in stored.values()}
