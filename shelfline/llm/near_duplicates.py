@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash.
 
 A document's five-word shingles are reduced to many universal-hash minima. Documents that agree on
-all minima of one band meet in a bucket. Each bucket compares its members with its hub, the member
-that shares most buckets with others; members of buckets that this leaves unconnected are then
-compared with each other. Pairs must pass a check of the signatures and then of the full shingle
-sets. Connected components of the remaining links are the groups.
+all minima of one band meet in a bucket. Within buckets, documents whose signatures agree are linked
+into families: first with the bucket's hub, the member that shares most buckets with others, then
+with each other where that leaves a bucket unconnected. Within a family, pairs are confirmed on their
+full shingle sets. Connected components of the confirmed links are the groups. Each task returns only
+as many links as connect its documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
@@ -25,11 +26,13 @@ BANDS, ROWS = 50, 6
 PERCENT = 75
 #: Signatures of sets at the threshold agree on 75 % of 300 minima, give or take 2.5 %; five such deviations are allowed.
 _LEAST_AGREEMENT = 0.625
-_TILE = 4000
+_TILE_ROWS = 4000
+_TILE_SHINGLES = 2_000_000
 _draw = np.random.default_rng(20_011)
 _A = _draw.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _B = _draw.integers(0, 1 << 32, BANDS * ROWS).astype(np.uint32)
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())), ("signature", pa.binary())])
+_SET = pa.schema([("shingles", pa.binary()), ("signature", pa.binary())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -43,6 +46,11 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def _signature(low: np.ndarray) -> bytes:
+    """One byte of each minimum. High bytes of minima are mostly zero, so it is one from the middle."""
+    return (low >> np.uint32(4)).astype(np.uint8).tobytes()
+
+
 def sketch(text: str | None) -> tuple[int, bytes | None, list[int] | None, bytes | None]:
     """Size and digest of the text's shingle set, a key for each band, and one byte of each minimum."""
     shingles = shingle_set(text)
@@ -50,7 +58,7 @@ def sketch(text: str | None) -> tuple[int, bytes | None, list[int] | None, bytes
         return 0, None, None, None
     low = minima(shingles)
     bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63) for i, band in enumerate(low.reshape(BANDS, ROWS))]
-    return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands, (low >> np.uint32(20)).astype(np.uint8).tobytes()
+    return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands, _signature(low)
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,45 +68,31 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch_of(((doc, shingle_set(text).tobytes()) for doc, text in rows_of(batch)), pa.schema([("doc_id", pa.int64()), ("value", pa.binary())]))
+        sets = map(shingle_set, batch.column(2).to_pylist())
+        rows = ((s.tobytes(), _signature(minima(s))) for s in sets)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *batch_of(rows, _SET).columns, batch.column(3)], names=["family", "doc_id", *_SET.names, "parts"])
 
 
-def signatures_agree(a: bytes, b: bytes) -> bool:
-    return np.count_nonzero(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)) >= _LEAST_AGREEMENT * len(a)
+def agreeing(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the other signatures agree with one well enough for similar sets."""
+    return np.count_nonzero(others == one, axis=1) >= _LEAST_AGREEMENT * len(one)
 
 
-def sets_overlap(a: bytes, b: bytes) -> bool:
-    """Whether 100 * intersection size >= 75 * union size."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+def sets_overlap(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether 100 * intersection size >= 75 * union size, for ascending arrays without repeats."""
     if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
         return False
     both = np.concatenate([x, y])
-    both.sort()
+    both.sort(kind="stable")
     shared = np.count_nonzero(both[1:] == both[:-1])
     return 100 * shared >= PERCENT * (len(both) - shared)
 
 
-def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs (a, b) whose two values (doc_id, value) pass the test."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch_of(((a, b) for a, b, x, y in rows_of(batch) if test(x, y)), _PAIR)
-
-    first, second = values.toDF("a", "x"), values.toDF("b", "y")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs that agree by signature and then by their full shingle sets."""
-    likely = _passing(pairs.checkpoint(), texts.select("doc_id", "signature"), signatures_agree).checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, value binary").checkpoint()
-    return _passing(likely, sets, sets_overlap).distinct().checkpoint()
+def _hub_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members of buckets whose signature agrees with that of the bucket's hub.
 
-
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Each bucket's members paired with its hub: the one with most company over all its buckets, then the smallest id."""
+    The hub is the member with most company over all its buckets, then the one with the smallest id.
+    """
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     hubs = (
         members.join(company, "doc_id")
@@ -107,40 +101,74 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
         .select("key", (-F.col("hub.least")).alias("hub"))
         .checkpoint()
     )
-    return members.join(hubs, "key").where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    pairs = members.join(hubs, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
+    signature = texts.select("doc_id", "signature")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in (2, 3))
+            passed = pa.array(np.count_nonzero(x == y, axis=1) >= _LEAST_AGREEMENT * BANDS * ROWS)
+            yield pa.RecordBatch.from_arrays([column.filter(passed) for column in batch.columns[:2]], schema=_PAIR)
+
+    return pairs.join(signature.toDF("a", "x"), "a").join(signature.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+
+
+def _tiles(rows: DataFrame, group: str, parts: Column, *columns: str) -> GroupedData:
+    """Split each group into parts, and bring each two parts together as one group (group, i, j) of rows with their ``part``."""
+    return (
+        rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(group, F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id", "part", *columns)
+        .groupBy(group, "i", "j")
+    )
+
 
+def _linked(key: tuple, tile: pa.Table, component: np.ndarray, test: Callable[[int, int], bool]) -> pa.Table:
+    """Links across the two parts of a tile, as few as connect what the test connects.
 
-def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
-    """Pairs across two parts of a bucket that agree by signature and are not connected yet."""
-    doc, part, component = (tile[c].to_numpy() for c in ("doc_id", "part", "component"))
+    Pairs are tested if their signatures agree and nothing has connected them before.
+    """
+    doc, part = tile["doc_id"].to_numpy(), tile["part"].to_numpy()
     signature = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(doc), -1)
+    component, found = component.copy(), []
     right = np.flatnonzero(part == key[2].as_py())
-    found = []
     for i in np.flatnonzero(part == key[1].as_py()):
         others = right[component[right] != component[i]]
-        near = np.count_nonzero(signature[others] == signature[i], axis=1) >= _LEAST_AGREEMENT * signature.shape[1]
-        found += [(min(doc[i], d), max(doc[i], d)) for d in doc[others[near]]]
-    return pa.Table.from_batches([batch_of(sorted(set(found)), _PAIR)])
+        for j in others[agreeing(signature[i], signature[others])]:
+            if component[i] != component[j] and test(i, j):
+                component[component == component[j]] = component[i]
+                found.append((doc[i], doc[j]))
+    return pa.Table.from_batches([batch_of(found, _PAIR)])
 
 
-def _unconnected_pairs(members: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Likely pairs in buckets of three and more that still hold several components.
+def _link_by_signature(key: tuple, tile: pa.Table) -> pa.Table:
+    return _linked(key, tile, tile["component"].to_numpy(), lambda i, j: True)
 
-    A large bucket is split into parts, and each two parts are compared in a task of their own.
-    """
-    placed = members.where("size > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+
+def _link_by_sets(key: tuple, tile: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+    return _linked(key, tile, np.arange(len(sets)), lambda i, j: sets_overlap(sets[i], sets[j]))
+
+
+def _families(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and component: texts connected by agreeing signatures within buckets."""
+    links = _hub_links(members, texts).checkpoint()
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = members.where("size > 2").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key").checkpoint()
-    parts = F.ceil(F.col("size") / _TILE).cast("int")
-    return (
-        placed.join(mixed, "key")
-        .join(texts.select("doc_id", "signature"), "doc_id")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id", "part", "component", "signature")
-        .groupBy("key", "i", "j")
-        .applyInArrow(_compare_tile, "a long, b long")
-        .distinct()
-    )
+    rest = placed.join(mixed, "key").join(texts.select("doc_id", "signature"), "doc_id")
+    more = _tiles(rest, "key", F.ceil(F.col("size") / _TILE_ROWS).cast("int"), "component", "signature").applyInArrow(_link_by_signature, "a long, b long")
+    return connected_components(links.union(more))
+
+
+def _confirmed(families: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between texts of a family whose full shingle sets overlap enough, as few as connect them."""
+    named = families.select("node", "component").union(families.select("component", "component").distinct()).toDF("doc_id", "family")
+    sized = named.join(texts.select("doc_id", "n_shingles"), "doc_id").checkpoint()
+    parts = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / _TILE_SHINGLES).cast("int").alias("parts")).checkpoint()
+    placed = sized.join(parts, "family").select("doc_id", "family", "parts")
+    sets = docs.join(placed, "doc_id").select("family", "doc_id", "text", "parts").mapInArrow(_set_batches, "family long, doc_id long, shingles binary, signature binary, parts int")
+    return _tiles(sets, "family", F.col("parts"), "shingles", "signature").applyInArrow(_link_by_sets, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -155,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (  # equal sets once, under their smallest document
         sketches.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("first"))
         .select("set_id", "first.*")
         .checkpoint()
     )
@@ -163,9 +191,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
     members = keyed.join(buckets, "key").checkpoint()
 
-    links = _confirmed(_hub_pairs(members), texts, docs)
-    more = _confirmed(_unconnected_pairs(members, texts, connected_components(links)), texts, docs)
-    groups = connected_components(links.union(more))
+    groups = connected_components(_confirmed(_families(members, texts), texts, docs))
 
     named = texts.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id")).checkpoint()
     return (
