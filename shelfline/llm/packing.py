@@ -10,10 +10,10 @@ padding, so those starts are compared too.
 
 from __future__ import annotations
 
-import os
+import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.tokenizer_files import default_path, load_tokenizer
+
 SENTENCE_CUT, HARD_CUT = 2, 10
-GRID = 32
+GRID = 64
 _MIN_UNPADDED = 64
 _CHUNK_TOKENS = 1 << 19
 _CACHED_WORDS = 300_000
+_OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SCHEMA = pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in _PIECES.split(", ")])
 
@@ -39,30 +42,23 @@ class ByteBpeEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._ids: dict[str, bytes] = {}
+        self._tokenizer = load_tokenizer(path)
+        self._ids: dict[str, bytes] = {}  # of words behind a space
         pieces = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self.ends = np.array([p.endswith((".", "!", "?", "Ċ")) for p in pieces])  # U+010A stands for a line feed
         self.opens = np.array([p.startswith(("Ġ", "Ċ")) for p in pieces])  # U+0120 stands for a space
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            plain = not any(not r or r[0].isspace() for r in rest)
-            split.append([first, *map(" ".__add__, rest)] if plain else [text])
+        split = [[text] if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
         if len(self._ids) > _CACHED_WORDS:
             self._ids.clear()
-        new = list(set(chain.from_iterable(split)).difference(self._ids))
-        self._ids.update(zip(new, self._encode(new)))
-        return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4") for words in split]
+        new = list(set().union(*(words[1:] for words in split)).difference(self._ids))
+        self._ids.update(zip(new, self._encode([f" {word}" for word in new])))
+        starts = self._encode([words[0] for words in split])
+        return [np.frombuffer(b"".join([start, *map(self._ids.__getitem__, words[1:])]), "<u4") for start, words in zip(starts, split)]
 
 
 def choose_cuts(positions: list[int], penalties: list[int], window: int) -> list[int]:
@@ -155,7 +151,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, end_
     partition is packed on its own and in its order, so nothing is shuffled; repeated rows are packed
     each time, and other columns of ``docs`` are ignored.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or default_path("byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteBpeEncoder(path)

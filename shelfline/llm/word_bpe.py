@@ -7,7 +7,6 @@ the word stands.
 
 from __future__ import annotations
 
-import os
 from functools import cache
 from itertools import chain
 from zlib import crc32
@@ -17,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from shelfline.llm.blocks import look_up
+from shelfline.llm.tokenizer_files import default_path, load_tokenizer
 
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
 _AT_ONCE = 20_000
@@ -24,13 +24,9 @@ _AT_ONCE = 20_000
 
 @cache
 def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     if tokenizer.decoder is not None:
         raise ValueError(f"{path}: only tokenizers without a decoder can be decoded piece by piece")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     return tokenizer
 
 
@@ -57,7 +53,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     strings in a text become their ids, and decoding keeps them. Null and empty texts have no ids.
     Repeated rows are kept, and other columns of ``docs`` are ignored.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = tokenizer or default_path("word_bpe_49k.json")
 
     def ask(texts: list[str], buckets: int) -> list[bytes]:
         pack = zstandard.ZstdCompressor(3).compress
