@@ -14,6 +14,7 @@ import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from shelfline.llm.tokenizer_files import default_path, load_tokenizer
 
 SENTENCE_CUT, HARD_CUT = 2, 10
 GRID = 64
-_MIN_UNPADDED = 64
+_MIN_UNPADDED = 256
 _CHUNK_TOKENS = 1 << 19
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SCHEMA = pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in _PIECES.split(", ")])
@@ -61,6 +62,12 @@ class ByteBpeEncoder:
         return [np.frombuffer(b"".join([start, *map(self._ids.__getitem__, words[1:])]), "<u4") for start, words in zip(starts, split)]
 
 
+@cache
+def _encoder(path: str) -> ByteBpeEncoder:
+    """One encoder a worker process, so that later tasks find the words of earlier ones."""
+    return ByteBpeEncoder(path)
+
+
 def choose_cuts(positions: list[int], penalties: list[int], window: int) -> list[int]:
     """Indices of the cheapest cuts, first and last position included.
 
@@ -154,7 +161,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, end_
     path = tokenizer or default_path("byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteBpeEncoder(path)
+        encoder = _encoder(path)
         stream = _Stream(encoder, window, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4")
 
