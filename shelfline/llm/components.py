@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import stored
+
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Link neighbours of each node to the smallest of them, the node itself included.
@@ -13,13 +15,13 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     """
     if large:
         links = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
+        low = stored(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
         moved = links.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        low = down.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
+        low = stored(down.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         moved = down.join(low, "a").select("b", "low").union(low.select("a", "low")).toDF("a", "b")
-    return moved.where("a != b").distinct().checkpoint()
+    return stored(moved.where("a != b").distinct(), "edges")
 
 
 def _mark(edges: DataFrame) -> tuple:
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes that are not in the result are components of their own or the smallest of one. Each step
     is written to the checkpoint folder, so lost executors cost one step at most.
     """
-    current = edges.toDF("a", "b").where("a != b").distinct().checkpoint()
+    current = stored(edges.toDF("a", "b").where("a != b").distinct(), "edges")
     before = None
     while (mark := _mark(current)) != before:
         before = mark

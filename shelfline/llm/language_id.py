@@ -72,7 +72,7 @@ class ContextTrees:
         self.langs, self.levels = langs, []
         for k in range(ORDER + 1):
             keys, at = np.unique(gram & self._mask(k), return_inverse=True)
-            seen = np.bincount(at * len(langs) + lang, count, len(keys) * len(langs)).reshape(len(keys), -1)
+            seen = np.bincount(at * len(langs) + lang, count, len(keys) * len(langs)).reshape(len(keys), len(langs))
             contexts, of = np.unique(keys >> np.uint32(8), return_inverse=True)
             total, kinds = np.zeros((2, len(contexts), len(langs)))
             np.add.at(total, of, seen)

@@ -19,13 +19,13 @@ from shelfline.llm.shingles import run_hashes, word_hashes
 
 ORDER = 3
 BACKOFF = 0.4
-_ALL_WORDS = np.uint64(0)  # the key under which the number of words is counted
+_KEY_BITS = 56  # of an n-gram's hash; fewer would make keys of a large corpus collide
 _SCORED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64()), ("mean_log_score", pa.float64())])
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Numbers by byte plane, so that equal high bytes compress away."""
-    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes())
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes())
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -36,11 +36,11 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 def _ngrams(text: str) -> list[np.ndarray]:
     """The text's n-grams of each order by the place of their first word."""
     words = word_hashes(text)
-    return [run_hashes(words, n) if len(words) >= n else words[:0] for n in range(1, ORDER + 1)]
+    return [run_hashes(words, n) >> np.uint64(64 - _KEY_BITS) if len(words) >= n else words[:0] for n in range(1, ORDER + 1)]
 
 
 def _distinct(grams: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """A block's keys, ascending, and how often each occurs."""
+    """A block's keys, ascending, and how often each occurs. Key 0 counts all words."""
     keys, counts = np.unique(np.concatenate([np.zeros(1, np.uint64), *(g for text in grams for g in text)]), return_counts=True)
     counts[0] = sum(len(text[0]) for text in grams)
     return keys, counts
@@ -48,7 +48,7 @@ def _distinct(grams: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
 
 def _slices(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's keys begin and end."""
-    return np.append(np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)), len(keys))
+    return np.append(np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64((1 << _KEY_BITS) // buckets)), len(keys))
 
 
 def _ask(texts: list[str], buckets: int) -> list[bytes]:

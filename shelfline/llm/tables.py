@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.session import prepare
+from shelfline.session import prepare, scratch_path
 from shelfline.sources.tables import table_path
 
 
@@ -18,6 +18,16 @@ def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back.
+
+    For loops: a checkpoint would carry the constraints of all earlier rounds along in its plan.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A stable fold number of each row: the CRC-32 of the key's decimal text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
