@@ -91,18 +91,8 @@ def about_value(bullets: Column) -> Column:
     return F.coalesce(F.array_join(F.filter(bullets, lambda b: b != ""), "\n"), F.lit(""))
 
 
-def first_json_key(raw: Column) -> Column:
-    """First key, in source order, of a JSON object; null for bad JSON, non-objects and {}.
-
-    Spark's JSON reader stops after the first value, so text after the object
-    is rejected here explicitly.
-    """
-    whole_object = raw.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*\z")
-    return F.when(whole_object, F.get(F.json_object_keys(raw), 0))
-
-
-def image_url_value(hires: Column, src: Column, dynamic: Column) -> Column:
-    return F.coalesce(F.nullif(hires, F.lit("")), F.nullif(src, F.lit("")), first_json_key(dynamic))
+def image_url_value(hires: Column, src: Column, dynamic_key: Column) -> Column:
+    return F.coalesce(F.nullif(hires, F.lit("")), F.nullif(src, F.lit("")), dynamic_key)
 
 
 def utc_day(ts: Column) -> Column:
@@ -135,7 +125,7 @@ def canonical_url(href: Column, origin: str = SHOP_ORIGIN) -> Column:
     """Cut the href before the first '/ref' and resolve the rest against ``origin`` (RFC 3986)."""
     rest = F.substring_index(href, "/ref", 1)
     # RFC 3986 appendix B split: scheme, authority, path, query+fragment.
-    pattern = r"(?s)^(([^:/?#]+):)?(//([^/?#]*))?([^?#]*)(.*)$"
+    pattern = r"(?s)^(([a-zA-Z][a-zA-Z0-9+.-]*):)?(//([^/?#]*))?([^?#]*)(.*)$"
     has_scheme = F.regexp_extract(rest, pattern, 1) != ""
     has_authority = F.regexp_extract(rest, pattern, 3) != ""
     authority = F.regexp_extract(rest, pattern, 4)

@@ -21,9 +21,9 @@ Reading rules:
 
 from __future__ import annotations
 
+import json
 import re
 from html import unescape
-from html.parser import HTMLParser
 
 # HTML void elements: they never hold children.
 VOID_TAGS = frozenset(
@@ -93,8 +93,8 @@ class _Tree:
         self.text_break = False
 
 
-# Start tag: name, then attribute text up to the first '>' outside quotes.
-_START_TAG = re.compile(r"""<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+# Start tag: name, then attribute text up to the first '>' outside quotes. Only a '=' opens a quote.
+_START_TAG = re.compile(r"""<([a-zA-Z][^\t\n\r\f />\x00]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>""")
 _END_TAG = re.compile(r"</([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>")
 _ATTR = re.compile(r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
 _RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in RAW_TEXT_TAGS}
@@ -128,6 +128,7 @@ def parse(html: str, stop_at_id: str | None = None) -> _Tree:
     elements = tree.elements
     n = len(html)
     i = 0
+    last_close = html.rfind(">")
     find = html.find
     start_tag = _START_TAG.match
     end_tag = _END_TAG.match
@@ -173,7 +174,7 @@ def parse(html: str, stop_at_id: str | None = None) -> _Tree:
             k = find(">", j)
             i = n if k < 0 else k + 1
             continue
-        m = start_tag(html, j) if c.isascii() and c.isalpha() else None
+        m = start_tag(html, j) if j < last_close and c.isascii() and c.isalpha() else None
         if m is None:
             tree.data("<")
             i = j + 1
@@ -332,6 +333,19 @@ def _fact_pairs(elements) -> list:
     return pairs
 
 
+def _no_constant(name: str):
+    raise ValueError(name)
+
+
+def first_json_key(raw: str | None) -> str | None:
+    """First key, in source order, of a JSON object; None for {}, other values and invalid JSON."""
+    try:
+        value = json.loads(raw or "", parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None
+    return next(iter(value), None) if isinstance(value, dict) else None
+
+
 def read_product(html: str) -> dict:
     """Raw texts and attributes of the fixed product-page targets.
 
@@ -359,6 +373,7 @@ def read_product(html: str) -> dict:
     if ul is not None:
         bullets = [node_text(d) for d in descendants(ul) if d.tag == "span" and "a-list-item" in d.classes]
     img = _first(els, lambda e: e.attrs.get("id") in ("landingImage", "imgTag"))
+    dynamic = None if img is None else img.attrs.get("data-a-dynamic-image")
     return {
         "title_raw": title,
         "price_whole": whole,
@@ -373,7 +388,8 @@ def read_product(html: str) -> dict:
         "has_image_el": img is not None,
         "image_hires": None if img is None else img.attrs.get("data-old-hires"),
         "image_src": None if img is None else img.attrs.get("src"),
-        "image_dynamic": None if img is None else img.attrs.get("data-a-dynamic-image"),
+        "image_dynamic": dynamic,
+        "image_dynamic_key": first_json_key(dynamic),
         "buttons": _buttons(els),
     }
 
@@ -384,35 +400,11 @@ def read_title(html: str) -> dict:
     return {"title_raw": None if tree.target is None else node_text(tree.target)}
 
 
-class _TitleProbe(HTMLParser):
-    """Stops at the first element whose id is 'productTitle' (no tree is built)."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.found = False
-
-    def handle_starttag(self, tag, attrs):
-        # A repeated attribute keeps its last value, as in the tree builder.
-        if dict(attrs).get("id") == "productTitle":
-            self.found = True
-            raise _Found()
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-
-class _Found(Exception):
-    pass
-
-
 def has_title_element(html: str) -> bool:
-    """Cheap usability probe: is there an element with id 'productTitle'?"""
-    if "productTitle" not in html:
+    """Whether an element with id 'productTitle' exists, by the same reader as the title itself.
+
+    Without the id's text or a numeric character reference that could spell it, no element has it.
+    """
+    if "productTitle" not in html and "&#" not in html:
         return False
-    probe = _TitleProbe()
-    try:
-        probe.feed(html)
-        probe.close()
-    except _Found:
-        return True
-    return probe.found
+    return parse(html, stop_at_id="productTitle").target is not None

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,7 @@ RECORDS = T.StructType([
 
 
 def _tokenise(batches):
+    csv.field_size_limit(sys.maxsize)  # a worker's default rejects fields over 131,072 characters
     out_type = pa.schema([
         ("source_file", pa.string()),
         ("record_no", pa.int32()),
@@ -180,11 +182,25 @@ def about_text_import(seen: DataFrame, about_files: DataFrame) -> DataFrame:
     )
 
 
-def write_silver(silver: DataFrame, path: str) -> None:
-    """Overwrite only the silver partitions of categories present in ``silver``."""
-    (
-        silver.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("category")
-        .parquet(path)
-    )
+def replace_partitions(rows: DataFrame, path: str, owned: DataFrame) -> None:
+    """Write ``rows`` partitioned by the columns of ``owned``, replacing only the partitions they fall into.
+
+    Partitions listed in ``owned`` that get no row are emptied.
+    """
+    keys = owned.columns
+    stale = owned.distinct().join(rows.select(*keys).distinct(), keys, "left_anti").collect()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    empty = rows.drop(*keys).limit(0)
+    for row in stale:
+        empty.write.mode("overwrite").parquet(partition_path(path, row.asDict(), rows.sparkSession))
+
+
+def partition_path(path: str, values: dict[str, str], spark: SparkSession) -> str:
+    """The folder of one partition under ``path``, named by Spark's own rules."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join([path.rstrip("/"), *(escape(column, value) for column, value in values.items())])
+
+
+def write_silver(bronze_files: DataFrame, path: str) -> None:
+    """Write the silver rows of ``bronze_files``, replacing the partitions of all categories that have a file."""
+    replace_partitions(silver_rows(bronze_files), path, bronze_files.select(category_of(F.col("file_name")).alias("category")))

@@ -107,7 +107,7 @@ def product_fields(parsed: DataFrame) -> DataFrame:
         C.color_value(F.col("color_raw")).alias("color"),
         C.facts_map(F.col("fact_pairs")).alias("raw_facts"),
         C.about_value(F.col("bullets")).alias("about_text"),
-        C.image_url_value(F.col("image_hires"), F.col("image_src"), F.col("image_dynamic")).alias("image_url"),
+        C.image_url_value(F.col("image_hires"), F.col("image_src"), F.col("image_dynamic_key")).alias("image_url"),
     )
 
 

@@ -43,6 +43,7 @@ PRODUCT_FIELDS = [
     T.StructField("image_hires", T.StringType()),
     T.StructField("image_src", T.StringType()),
     T.StructField("image_dynamic", T.StringType()),
+    T.StructField("image_dynamic_key", T.StringType()),
     T.StructField("buttons", T.ArrayType(BUTTON)),
 ]
 
@@ -62,19 +63,14 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(dt)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before a CPU-heavy pass.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over as many tasks as the setting ``spark.shelfline.spreadPartitions`` says, if it is set.
 
-    Large inputs already arrive in many splits and are left alone; a table
-    stored in a few big row groups would otherwise be parsed by a few tasks.
+    For local runs over tables stored in a few row groups, which a few tasks would parse otherwise.
+    On a cluster leave it unset, so that pages are parsed where they are read.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(target)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = df.sparkSession.conf.get("spark.shelfline.spreadPartitions", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def _run_pass(df: DataFrame, html_col: str, fields: list, reader, parse_col: str | None) -> DataFrame:

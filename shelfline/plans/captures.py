@@ -134,14 +134,14 @@ def first_json_key(spark: SparkSession, root: str) -> DataFrame:
     return (
         _all_parsed(spark, root)
         .where(F.col("image_dynamic").isNotNull())
-        .select("snapshot_id", F.col("image_dynamic").alias("raw"), C.first_json_key(F.col("image_dynamic")).alias("first_key"))
+        .select("snapshot_id", F.col("image_dynamic").alias("raw"), F.col("image_dynamic_key").alias("first_key"))
     )
 
 
 def extract_image_url(spark: SparkSession, root: str) -> DataFrame:
     return _all_parsed(spark, root).select(
         "snapshot_id",
-        C.image_url_value(F.col("image_hires"), F.col("image_src"), F.col("image_dynamic")).alias("image_url"),
+        C.image_url_value(F.col("image_hires"), F.col("image_src"), F.col("image_dynamic_key")).alias("image_url"),
     )
 
 

@@ -65,12 +65,16 @@ def legacy_seen(t: Tables) -> DataFrame:
     return B.seen_ids(t.bronze_files)
 
 
-def usable_first(t: Tables) -> DataFrame:
+def usable_first(t: Tables, links: DataFrame | None = None) -> DataFrame:
+    """Each URL's earliest usable capture; with ``links``, only pages of their URLs are read for a title."""
+    pages = t.product_pages
+    if links is not None:
+        pages = pages.join(links.select("url").distinct(), "url", "left_semi")
     # A minimum is the same over copies, so copies need not be removed first.
-    return I.first_usable(P.product_probed(t.product_pages))
+    return I.first_usable(P.product_probed(pages))
 
 
 def successes(t: Tables, run_id: str | None = None, seen: DataFrame | None = None) -> DataFrame:
     """first_success rows (legacy seen ids only unless ``seen`` is given)."""
     new = L.new_links(cutoff(t, run_id), legacy_seen(t) if seen is None else seen)
-    return I.first_success(new, usable_first(t))
+    return I.first_success(new, usable_first(t, None if run_id is None else new))

@@ -26,22 +26,20 @@ def seen_ids(spark: SparkSession, root: str) -> DataFrame:
     return B.seen_ids(Tables(spark, root).bronze_files)
 
 
-def promote_bronze(spark: SparkSession, root: str, silver_path: str, show_preview: bool = True) -> DataFrame:
+def promote_bronze(spark: SparkSession, root: str, silver_path: str) -> DataFrame:
     """Promote legacy bronze files into a silver table partitioned by category.
 
-    Only the partitions of categories present in the input are replaced. The
+    Only the partitions of categories with a file are replaced. The
     first ten rows in a defined order are shown as a preview.
     """
-    silver = B.silver_rows(Tables(spark, root).bronze_files)
-    B.write_silver(silver, silver_path)
+    B.write_silver(Tables(spark, root).bronze_files, silver_path)
     out = spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
-    if show_preview:
-        B.preview(out).show(10, truncate=False)
+    B.preview(out).show(10, truncate=False)
     return out
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    return promote_bronze(spark, root, scratch_path(spark, "silver-legacy"), show_preview=False)
+    return promote_bronze(spark, root, scratch_path(spark, "silver-legacy"))
 
 
 def all_categories(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions import columns as C
+from shelfline.operators import bronze as B
 from shelfline.operators import ingest as I
 from shelfline.operators import links as L
 from shelfline.operators import pages as P
@@ -51,15 +52,11 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_run(rows: DataFrame, path: str) -> None:
-    """Write one run's rows, replacing only that run's (category, run_id) partitions."""
-    (
-        rows.select(*[f.name for f in BRONZE_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("category", "run_id")
-        .parquet(path)
-    )
+def write_run(rows: DataFrame, path: str, run_id: str, existing: DataFrame | None) -> None:
+    """Replace all of a run's (category, run_id) partitions, also those for which it has no rows now."""
+    rows = rows.select(*[f.name for f in BRONZE_SCHEMA.fields])
+    owned = rows if existing is None else existing.where(F.col("run_id") == run_id)
+    B.replace_partitions(rows, path, owned.select("category", "run_id"))
 
 
 def first_success(spark: SparkSession, root: str) -> DataFrame:
@@ -96,11 +93,9 @@ def new_products_run(
     if existing is not None:
         seen = seen.unionByName(existing.where(F.col("run_id") != run).select("category", "id"))
     capped = I.category_cap(common.successes(t, run, seen), cap)
-    rows = I.saved_rows(capped, t.product_pages, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(None).cast("int"))
-    if existing is not None:
-        # The plan reads the table it replaces: cut the lineage before writing.
-        rows = _materialise(rows)
-    write_run(rows, path)
+    # The plan may read the table that it replaces, and the rows are used twice.
+    rows = _materialise(I.saved_rows(capped, t.product_pages, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(None).cast("int")))
+    write_run(rows, path, run, existing)
     return read_bronze(spark, path).where(F.col("run_id") == run).select(*SAVED, "save_no")
 
 
@@ -138,8 +133,8 @@ def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: s
             earlier = saved.where(F.col("run_seq") < seq).select("category", "id")
             mine = mine.join(earlier, ["category", "id"], "left_anti")
         capped = I.category_cap(mine, cap)
-        rows = I.attach_fields(capped, fields, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(seq))
-        write_run(rows, path)
+        rows = _materialise(I.attach_fields(capped, fields, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(seq)))
+        write_run(rows, path, run, saved)
     out = read_bronze(spark, path)
     if out is None:
         return spark.createDataFrame([], BRONZE_SCHEMA).select(*SAVED, "save_no", "run_seq")
@@ -282,20 +277,10 @@ def image_manifest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_dir(column: str, value: str) -> str:
-    """Directory name Spark uses for a partition value (special characters %-escaped)."""
-    esc = "".join(f"%{ord(ch):02X}" if (ch in _PATH_ESCAPES or ord(ch) < 32) else ch for ch in value)
-    return f"{column}={esc}"
-
-
 def overwrite_category(rows: DataFrame, silver_path: str, category: str) -> None:
     """Replace one category's silver partition with ``rows`` (which may be empty)."""
     part = rows.where(F.col("category") == category).drop("category")
-    sep = "" if silver_path.endswith("/") else "/"
-    part.write.mode("overwrite").parquet(f"{silver_path}{sep}{partition_dir('category', category)}")
+    part.write.mode("overwrite").parquet(B.partition_path(silver_path, {"category": category}, rows.sparkSession))
 
 
 def silver_overwrite(spark: SparkSession, root: str, category: str | None = None, silver_path: str | None = None) -> DataFrame:
@@ -310,8 +295,6 @@ def silver_overwrite(spark: SparkSession, root: str, category: str | None = None
 
 
 def orphan_assets(spark: SparkSession, root: str) -> DataFrame:
-    from shelfline.operators import bronze as B
-
     t = Tables(spark, root)
     known = common.legacy_seen(t).select("id").unionByName(ingested_products(t).select("id")).distinct()
     about = t.about_files.select(B.about_id(F.col("file_name")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -393,91 +376,22 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return per_cat.unionByName(per_run)
 
 
-def _csv_cell(c):
-    """A CSV field: quoted (inner quotes doubled) only when it holds a comma, quote, CR or LF."""
-    v = F.coalesce(c, F.lit(""))
-    return F.when(v.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
-
-
-def bronze_csv_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Each category's bronze rows as a legacy-layout CSV file with facts spread over a fixed header."""
-    hist = history_replay(spark, root)
-    keys = (
-        hist.select("category", F.explode(F.map_keys("facts")).alias("key")).distinct()
-        .groupBy("category").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    )
-    rows = hist.join(keys, "category", "left").withColumn("keys", F.coalesce("keys", F.array().cast("array<string>")))
-    base = [_csv_cell(F.col(c)) for c in C.BASE_FIELDS]
-    facts = F.transform("keys", lambda k: _csv_cell(F.try_element_at(F.col("facts"), k)))
-    line = F.concat(F.concat_ws(",", F.array(*base), facts), F.lit("\r\n"))
-    header_names = F.concat(
-        F.array(*[F.lit(c) for c in C.BASE_FIELDS]),
-        F.transform("keys", lambda k: F.when(k.isin(*C.BASE_FIELDS), F.concat(F.lit("fact_"), k)).otherwise(k)),
-    )
-    header = F.concat(F.array_join(F.transform(header_names, _csv_cell), ","), F.lit("\r\n"))
-    lines = rows.select("category", "id", line.alias("line"), header.alias("header"))
-    files = lines.groupBy("category").agg(
-        F.first("header").alias("header"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sort_array(F.collect_list(F.struct("id", "line"))).alias("_lines"),
-    )
-    out = files.select(
-        "category",
-        F.concat("category", F.lit("_bronze.csv")).alias("file_name"),
-        "n_rows",
-        F.concat("header", F.array_join(F.transform("_lines", lambda x: x["line"]), "")).alias("content"),
-    )
-    path = out_path or scratch_path(spark, "bronze-csv")
-    write_csv_files(out, path)
-    return out
-
-
-def write_csv_files(files: DataFrame, path: str) -> None:
-    """Write each row's content as the file ``<path>/<file_name>``.
-
-    Spark's text writer puts each file's single row into its own part file;
-    the part files this call wrote are then renamed to their file names.
-    """
-    staging = f"{path.rstrip('/')}/_staging"
-    # Content always ends with CRLF; the text writer adds that last line end back.
-    body = F.expr("substring(content, 1, length(content) - 2)")
-    files.select("file_name", body.alias("content")).write.mode("overwrite").partitionBy("file_name").option(
-        "lineSep", "\r\n"
-    ).text(staging)
-    spark = files.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stage = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = stage.getFileSystem(conf)
-    for part_dir in fs.listStatus(stage):
-        name = part_dir.getPath().getName()
-        if not part_dir.isDirectory() or not name.startswith("file_name="):
-            continue
-        file_name = jvm.java.net.URLDecoder.decode(name[len("file_name="):], "UTF-8")
-        parts = [f for f in fs.listStatus(part_dir.getPath()) if f.getPath().getName().startswith("part-")]
-        target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{file_name}")
-        if len(parts) != 1 or not fs.rename(parts[0].getPath(), target):
-            raise RuntimeError(f"could not write {target}: it exists already or the writer made {len(parts)} parts")
-    fs.delete(stage, True)
-
-
-def spread_facts(rows: DataFrame, max_keys: int = 1000) -> DataFrame:
+def spread_facts(rows: DataFrame) -> DataFrame:
     """Each fact key of ``rows.facts`` as its own column, after the other columns.
 
-    The key list is discovered with a distributed distinct and only the keys
-    reach the driver; more than ``max_keys`` distinct keys is an error rather
-    than an unbounded schema. A key equal to an existing column name is
-    prefixed with 'fact_'.
+    Only the distinct keys reach the driver, which needs them as column names. A key equal to
+    another column's name is prefixed with 'fact_' until it differs from all.
     """
-    keys = [r[0] for r in rows.select(F.explode(F.map_keys("facts")).alias("k")).distinct().orderBy("k").limit(max_keys + 1).collect()]
-    if len(keys) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct fact keys")
+    keys = [r[0] for r in rows.select(F.explode(F.map_keys("facts")).alias("k")).distinct().orderBy("k").collect()]
     base = [c for c in rows.columns if c != "facts"]
-    taken = set(base)
+    taken = {c.lower() for c in [*base, *(k for k in keys if k not in base)]}
     cols = [F.col(c) for c in base]
+    seen = {c.lower() for c in base}
     for k in keys:
-        name = f"fact_{k}" if k in taken else k
-        taken.add(name)
+        name = k
+        while name.lower() in seen or name != k and name.lower() in taken:
+            name = f"fact_{name}"
+        seen.add(name.lower())
         cols.append(F.try_element_at(F.col("facts"), F.lit(k)).alias(name))
     return rows.select(*cols)
 

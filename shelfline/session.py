@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app: str = "shelfline", shuffle_part
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    spark.conf.set("spark.shelfline.spreadPartitions", spark.sparkContext.defaultParallelism)
     ship_package(spark)
     return spark
 
@@ -75,6 +76,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
@@ -92,8 +96,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """Strip a file: scheme so local paths can be used by Python file APIs."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

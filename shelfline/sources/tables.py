@@ -88,14 +88,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
-
-
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream of files with its declared schema."""
-    declared = SCHEMAS[name]
-    path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    reader = spark.readStream.schema(declared)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

@@ -80,14 +80,14 @@ class IncrementalIngest:
     State lives in tables, not in a watermark, so no capture is dropped for
     lateness. Each micro-batch parses its listing captures and appends them,
     tagged with the batch id, to a capture table. Once the stream has
-    consumed what is available, a commit step recomputes the (run, category)
-    groups touched by uncommitted batches from all captures received so far,
-    and appends to the bronze table (partitioned by category) only the
-    (category, id) pairs it does not hold yet. Arrival order within one
-    invocation therefore does not change the result, a replayed batch or a
-    repeated commit adds nothing, and a saved row is never rewritten.
-    Product pages and legacy bronze files are read whole at each commit;
-    only the captures of newly saved products are fully parsed.
+    consumed what is available, a commit step looks at all links received so
+    far whose product is not saved yet, and appends those with a usable page
+    to the bronze table (partitioned by category). Arrival order within one
+    invocation therefore does not change the result, a page that arrives after
+    its listing is picked up by the next commit, a repeated commit adds
+    nothing, and a saved row is never rewritten.
+    Only product pages of unsaved links are read for a title, and only those
+    of newly saved products are fully parsed.
     """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, origin: str = C.SHOP_ORIGIN):
@@ -97,51 +97,36 @@ class IncrementalIngest:
         base = work_dir or scratch_path(spark, "incremental")
         self.captures_path = f"{base}/captures"
         self.bronze_path = f"{base}/bronze"
-        self.commits_path = f"{base}/commits"
         self.checkpoint_path = f"{base}/checkpoint"
 
-    def _static(self):
-        checkpoint_root(self.spark)
-        product_pages = read_table(self.spark, self.root, "product_pages")
-        seen = B.seen_ids(read_table(self.spark, self.root, "bronze_files"))
-        first = I.first_usable(P.product_probed(product_pages))
-        return seen, first, product_pages
-
     def _append_captures(self, batch: DataFrame, batch_id: int) -> None:
         cols = [c.split()[0] for c in CAPTURE_STATE.split(", ")]
         parsed = P.listing_captures(batch).select(*cols, F.lit(batch_id).cast("bigint").alias("batch_id"))
         parsed.write.mode("append").parquet(self.captures_path)
 
     def commit(self) -> None:
-        """Save the products of all groups touched since the last commit."""
+        """Save the products of all links that are not saved yet, also where only the product page is new."""
         spark = self.spark
         stored = _read_or_none(spark, self.captures_path, CAPTURE_STATE + ", batch_id bigint")
         if stored is None:
             return
-        done = _read_or_none(spark, self.commits_path, "batch_id bigint")
-        last = None if done is None else done.agg(F.max("batch_id")).first()[0]
-        upto = stored.agg(F.max("batch_id")).first()[0]
-        if upto is None or (last is not None and upto <= last):
-            return
-        fresh = stored if last is None else stored.where(F.col("batch_id") > last)
-        touched = fresh.select("run_id", "category").distinct()
-        seen, first, product_pages = self._static()
         caps = P.one_per_capture(stored.drop("batch_id"))
         runs = caps.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
-        group_caps = caps.join(touched, ["run_id", "category"], "left_semi")
-        new = L.new_links(L.listing_cutoff(group_caps), seen, self.origin)
-        fs = I.first_success(new, first).join(runs, "run_id")
+        seen = B.seen_ids(read_table(spark, self.root, "bronze_files"))
+        held = _read_or_none(spark, self.bronze_path, INGEST_SCHEMA)
+        if held is not None:
+            seen = seen.unionByName(held.select("category", "id"))
+        new = I.materialise(L.new_links(L.listing_cutoff(caps), seen, self.origin))
+        product_pages = read_table(spark, self.root, "product_pages")
+        wanted = product_pages.join(new.select("url").distinct(), "url", "left_semi")
+        fs = I.first_success(new, I.first_usable(P.product_probed(wanted))).join(runs, "run_id")
         best = fs.groupBy("category", "id").agg(F.min(F.struct("run_start", "run_id", "url", "snapshot_id")).alias("_f"))
         chosen = best.select(
             "category", "id", F.col("_f.url").alias("url"), F.col("_f.run_id").alias("run_id"),
             F.col("_f.snapshot_id").alias("snapshot_id"),
         )
-        held = _read_or_none(spark, self.bronze_path, INGEST_SCHEMA)
-        if held is not None:
-            chosen = chosen.join(held.select("category", "id"), ["category", "id"], "left_anti")
         rows = I.materialise(I.saved_rows(chosen, product_pages))
         rows.select(*INGEST_COLUMNS).write.mode("append").partitionBy("category").parquet(self.bronze_path)
-        spark.createDataFrame([(upto,)], "batch_id bigint").write.mode("append").parquet(self.commits_path)
 
     def run(self, source_path: str | None = None, max_files_per_trigger: int | None = None,
             stop_after_batches: int | None = None) -> None:

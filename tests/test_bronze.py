@@ -73,3 +73,18 @@ def test_seen_ids_and_about_import(spark, root):
 def test_preview_order(spark, root):
     got = [(r["category"], r["id"]) for r in legacy.preview(spark, root).collect()]
     assert got[0] == ("jeans", "a") and len(got) == 6
+
+
+def test_long_field(spark, tmp_path):
+    long = "x" * 200_000
+    root = write_tables(spark, str(tmp_path / "long"), bronze_files=[("a_bronze.csv", f"id,url\r\n1,{long}\r\n")])
+    assert {r["record_no"]: r["fields"] for r in legacy.csv_scan(spark, root).collect()}[1] == ["1", long]
+
+
+def test_promotion_empties_categories_without_records(spark, tmp_path):
+    silver = str(tmp_path / "silver")
+    header = "id,url,title,price,rating,brand,color\r\n"
+    for name, tees in (("one", header + "t,u,T,,,,\r\n"), ("two", header)):
+        root = write_tables(spark, str(tmp_path / name), bronze_files=[("jeans_bronze.csv", header + "j,u,J,,,,\r\n"), ("tees_bronze.csv", tees)])
+        found = {r["category"] for r in legacy.promote_bronze(spark, root, silver).collect()}
+    assert found == {"jeans"}

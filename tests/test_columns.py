@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfline.functions import columns as C
+from shelfline.functions.markup import first_json_key
 
 
 def one(spark, values, ddl, expr):
@@ -42,9 +43,17 @@ def test_facts_map_last_key_wins(spark):
     assert df.select(C.facts_map(F.col("p"))).first()[0] == {"a": "3", "b": "2"}
 
 
-def test_first_json_key(spark):
-    got = one(spark, ['{"z.jpg":[1,1],"a.jpg":[9,9]}', "{bad", "{}", "[1]", '{"a":1} tail'], "j string", C.first_json_key)
-    assert got == ["z.jpg", None, None, None, None]
+def test_first_json_key():
+    cases = {
+        '{"z.jpg":[1,1],"a.jpg":[9,9]}': "z.jpg", "{bad": None, "{}": None, "[1]": None, '{"a":1} tail': None,
+        '{"a":1} x}': None, '{"a":1}{"b":2}': None, '{"a":NaN}': None, "": None, None: None, ' {"a":{"b":1}}\n': "a",
+    }
+    assert {raw: first_json_key(raw) for raw in cases} == cases
+
+
+def test_scheme_of_relative_links(spark):
+    hrefs = ["3:1-pack/dp/B1", "https://x.example/dp/B1", "a+b:c"]
+    assert one(spark, hrefs, "h string", C.canonical_url) == ["https://shop.example.com/3:1-pack/dp/B1", hrefs[1], hrefs[2]]
 
 
 def test_price_rating_brand(spark):

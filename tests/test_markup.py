@@ -118,3 +118,26 @@ def test_entities_in_attributes_are_decoded():
     html = '<img id="imgTag" data-a-dynamic-image="{&quot;z.jpg&quot;:[1,1],&quot;a.jpg&quot;:[9,9]}">'
     assert markup.read_product(html)["image_dynamic"] == '{"z.jpg":[1,1],"a.jpg":[9,9]}'
     assert markup.read_listing('<a class="a-link-normal s-no-outline" href="/x/dp/1?a=1&amp;b=2">x</a>')["hrefs"] == ["/x/dp/1?a=1&b=2"]
+
+
+def test_apostrophe_in_unquoted_attribute():
+    page = "<a title=Men's class='a-link-normal s-no-outline' href=/x/dp/1>it's</a><span id=productTitle>It's here</span>"
+    assert markup.read_listing(page)["hrefs"] == ["/x/dp/1"]
+    assert markup.read_title(page)["title_raw"] == "It's here"
+
+
+def test_title_probe_agrees_with_the_title_reader():
+    pages = [
+        "<span id='product&#84;itle'>a</span>", "<!--><span id=productTitle>a</span>", "<!-- a --!><span id=productTitle>a</span>-->",
+        "<p>productTitle</p>", "<span id=productTitle>", "<span title='id=productTitle'>", "",
+    ]
+    for page in pages:
+        assert markup.has_title_element(page) == (markup.read_title(page)["title_raw"] is not None)
+
+
+def test_unclosed_tags_are_read_quickly():
+    import time
+
+    start = time.process_time()
+    markup.parse("<a " * 8000)
+    assert time.process_time() - start < 1

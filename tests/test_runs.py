@@ -156,23 +156,6 @@ def test_seen_ids_from_legacy_files(spark, root):
     assert legacy.seen_ids(spark, root).count() == 1
 
 
-def test_bronze_csv_export(spark, root, tmp_path):
-    import csv
-    import io
-    import os
-
-    out = str(tmp_path / "csv")
-    files = {r["file_name"]: r for r in runs.bronze_csv_export(spark, root, out_path=out).collect()}
-    assert sorted(files) == ["jeans_bronze.csv", "tees_bronze.csv"]
-    content = files["jeans_bronze.csv"]["content"]
-    with open(os.path.join(out, "jeans_bronze.csv"), encoding="utf-8", newline="") as f:
-        assert f.read() == content
-    assert content.endswith("\r\n")
-    recs = list(csv.reader(io.StringIO(content, newline="")))
-    assert recs[0] == ["id", "url", "title", "price", "rating", "brand", "color", "fact_id"]
-    assert [r[0] for r in recs[1:]] == sorted(r[0] for r in recs[1:])
-
-
 def test_price_history(spark, root):
     from shelfline.plans import captures
 
@@ -202,8 +185,10 @@ def test_spread_facts(spark):
     assert wide.columns == ["id", "fact_id", "no._of_pockets", "origin"]
     got = {r["id"]: tuple(r) for r in wide.collect()}
     assert got["a"] == ("a", "x", None, "USA") and got["b"] == ("b", None, None, None)
-    with pytest.raises(ValueError):
-        runs.spread_facts(rows, max_keys=2)
+    both = spark.createDataFrame([("a", {"id": "1", "fact_id": "2"})], rows.schema)
+    wide = runs.spread_facts(both)
+    assert wide.columns == ["id", "fact_id", "fact_fact_id"]
+    assert wide.select("fact_id", "fact_fact_id").first() == ("2", "1")
 
 
 def test_history_replay_restarts_on_same_table(spark, root, tmp_path):
@@ -281,3 +266,10 @@ def test_asset_paths_and_about_store(spark, root):
     assert sorted(stored) == sorted({r["id"] for r in paths})
     assert all(r["path"] == f"about_item/{i}.txt" and r["about_text"] is not None for i, r in stored.items())
     assert "" in {r["about_text"] for r in stored.values()}
+
+
+def test_rerun_with_lower_cap_leaves_no_old_rows(spark, root, tmp_path):
+    path = str(tmp_path / "rerun")
+    assert runs.new_products_run(spark, root, bronze_path=path).count() > 1
+    assert runs.new_products_run(spark, root, cap=0, bronze_path=path).count() == 0
+    assert runs.new_products_run(spark, root, bronze_path=path).count() > 1

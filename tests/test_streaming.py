@@ -38,6 +38,21 @@ def test_incremental_ingest_restart(spark, root, tmp_path):
     assert rows(job.result(), cols) == got
 
 
+def test_product_page_that_arrives_after_its_listing(spark, root, tmp_path):
+    folder = tmp_path / "late"
+    for table in ("listing_pages", "bronze_files", "category_nodes"):
+        spark.read.parquet(os.path.join(root, f"{table}.parquet")).write.parquet(str(folder / f"{table}.parquet"))
+    pages = spark.read.parquet(os.path.join(root, "product_pages.parquet"))
+    target = str(folder / "product_pages.parquet")
+    pages.where("pmod(hash(url), 2) = 0").write.parquet(target)
+    job = jobs.IncrementalIngest(spark, str(folder), work_dir=str(tmp_path / "late-work"))
+    job.run()
+    early = job.result().count()
+    pages.where("pmod(hash(url), 2) = 1").write.mode("append").parquet(target)
+    job.run()
+    assert early < job.result().count() == runs.incremental_batch(spark, root).count()
+
+
 def test_capture_dedup_restart(spark, root, tmp_path):
     src = split_copy(spark, root, "product_pages", str(tmp_path / "pp"))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
