@@ -158,7 +158,7 @@ def _families(members: DataFrame, texts: DataFrame) -> DataFrame:
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key").checkpoint()
     rest = placed.join(mixed, "key").join(texts.select("doc_id", "signature"), "doc_id")
     more = _tiles(rest, "key", F.ceil(F.col("size") / _TILE_ROWS).cast("int"), "component", "signature").applyInArrow(_link_by_signature, "a long, b long")
-    return connected_components(links.union(more))
+    return connected_components(groups.union(more))
 
 
 def _confirmed(families: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
