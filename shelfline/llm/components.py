@@ -24,8 +24,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return stored(moved.where("a != b").distinct(), "edges")
 
 
-def _mark(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every edge leads straight down to its component's smallest node.
+
+    ``edges`` lead from larger to smaller nodes. They are stars if no node has two edges down, or
+    edges both up and down.
+    """
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 AND down > 0").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,9 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes that are not in the result are components of their own or the smallest of one. Each step
     is written to the checkpoint folder, so lost executors cost one step at most.
     """
-    current = stored(edges.toDF("a", "b").where("a != b").distinct(), "edges")
-    before = None
-    while (mark := _mark(current)) != before:
-        before = mark
+    edges = edges.toDF("a", "b").where("a != b")
+    current = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _are_stars(current):
         current = _star(_star(current, large=True), large=False)
     return current.toDF("node", "component")
