@@ -27,16 +27,18 @@ def one_per_capture(df: DataFrame) -> DataFrame:
 
 
 def listing_captures(listing_pages: DataFrame) -> DataFrame:
-    """Distinct listing captures with health and the listing pass (hrefs, has_next, buttons).
+    """Distinct listing captures with health and the listing pass (hrefs, has_next, buttons)."""
+    return one_per_capture(passes.listing_pass(with_health(listing_pages)))
 
-    The parsed rows are hash-partitioned once by (run_id, category): that
-    layout serves the copy removal here and both paging windows downstream
+
+def paged_captures(listing_pages: DataFrame) -> DataFrame:
+    """The listing captures laid out by (run_id, category), for jobs that follow the paging.
+
+    That layout serves the copy removal here and both paging windows downstream
     (per page and per run and category) without further shuffles. Copies share
     their snapshot_id and therefore their run and category.
     """
     parsed = passes.listing_pass(with_health(listing_pages))
-    if parsed.isStreaming:
-        return one_per_capture(parsed)
     return parsed.repartition("run_id", "category").dropDuplicates(["run_id", "category", "snapshot_id"])
 
 
@@ -69,16 +71,20 @@ def product_usability(product_pages: DataFrame, probe_errors: bool = False) -> D
     return one_per_capture(product_probed(product_pages, probe_errors))
 
 
-def product_parsed(product_pages: DataFrame, usable_only: bool = False) -> DataFrame:
-    """Distinct product captures with the full product pass.
+def product_rows(product_pages: DataFrame, usable_only: bool = False) -> DataFrame:
+    """Product rows (copies not removed) with the full product pass.
 
     With ``usable_only`` only non-error captures are parsed (the others keep
     null fields); otherwise every capture with html is parsed.
     """
     df = with_health(product_pages)
     flag = F.col("status").isin("ok", "suspect") if usable_only else F.col("html").isNotNull()
-    parsed = passes.product_pass(df.withColumn("_parse", flag), parse_col="_parse")
-    return one_per_capture(parsed)
+    return passes.product_pass(df.withColumn("_parse", flag), parse_col="_parse")
+
+
+def product_parsed(product_pages: DataFrame, usable_only: bool = False) -> DataFrame:
+    """Distinct product captures with the full product pass."""
+    return one_per_capture(product_rows(product_pages, usable_only))
 
 
 def product_titles(product_pages: DataFrame, usable_only: bool = False) -> DataFrame:

@@ -247,16 +247,10 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_usable_capture(spark: SparkSession, root: str) -> DataFrame:
     """Most recent kept capture per url (ties: larger snapshot_id) with its overridden title and price."""
-    t = Tables(spark, root)
-    u = P.product_probed(t.product_pages).where("usable")
-    latest = u.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l")).select(
-        "url", F.col("_l.snapshot_id").alias("snapshot_id"), F.col("_l.fetched_at").alias("fetched_at")
-    )
-    pages = t.product_pages.join(latest.select("snapshot_id"), "snapshot_id", "left_semi")
-    fields = P.apply_overrides(P.product_fields(P.product_parsed(pages, usable_only=True)))
-    return latest.join(fields.select("snapshot_id", "title", "price"), "snapshot_id").select(
-        "url", "snapshot_id", "fetched_at", "title", "price"
-    )
+    # A maximum is the same over copies, so copies need not be removed first.
+    rows = P.product_fields(P.kept(P.product_rows(Tables(spark, root).product_pages, usable_only=True)))
+    newest = F.max_by(F.struct("snapshot_id", "fetched_at", "title", "price"), F.struct("fetched_at", "snapshot_id"))
+    return P.apply_overrides(rows).groupBy("url").agg(newest.alias("newest")).select("url", "newest.*")
 
 
 def approx_top_urls(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -58,7 +58,7 @@ def cutoff(t: Tables, run_id: str | None = None) -> DataFrame:
     lp = t.listing_pages
     if run_id is not None:
         lp = lp.where(F.col("run_id") == run_id)
-    return L.listing_cutoff(P.listing_captures(lp))
+    return L.listing_cutoff(P.paged_captures(lp))
 
 
 def legacy_seen(t: Tables) -> DataFrame:

@@ -48,7 +48,7 @@ def product_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    return L.listing_cutoff(_captures(spark, root)).select(
+    return common.cutoff(Tables(spark, root)).select(
         "run_id", "category", "page_no", "snapshot_id", "n_anchors", "has_next", "used"
     )
 
@@ -80,7 +80,7 @@ def link_pages(spark: SparkSession, root: str) -> DataFrame:
 def listing_depth(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
 
-    cut = L.listing_cutoff(_captures(spark, root))
+    cut = common.cutoff(Tables(spark, root))
     w = Window.partitionBy("run_id", "category").orderBy("page_no")
     cut = cut.withColumn("prev_has_next", F.lag("has_next").over(w))
     agg = cut.groupBy("run_id", "category").agg(
@@ -161,7 +161,7 @@ def capture_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and category, page numbers missing between the first and last kept listing page.
+    """Per run and category, page numbers from 1 to the last kept listing page that were never kept.
 
     A gap means a result page was never captured, so the paging cutoff skips
     over it; the collector should capture those pages again.

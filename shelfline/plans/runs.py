@@ -3,8 +3,8 @@
 A run walks every category once. Within a run, each category saves at most N
 new, healthy products in listing order. Because a product saved by one run is
 seen by the next, the capped replay is sequential over runs; each run is one
-distributed job over that run's candidates, and the per-URL fields are
-extracted once for all runs.
+distributed job over the keys of that run's candidates. Fields are extracted
+once, from the saved captures of all runs.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ BRONZE_SCHEMA = T.StructType([
 
 SAVED = ["category", "id", "url", "title", "price", "rating", "brand", "color", "facts", "about_text", "image_url", "fetched_at", "run_id"]
 
+SAVES = "category string, id string, url string, snapshot_id long, save_no int, run_seq int, run_id string"
+
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame | None:
     """The bronze table at ``path`` (partitioned by category and run_id), or None if absent."""
@@ -52,11 +54,10 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_run(rows: DataFrame, path: str, run_id: str, existing: DataFrame | None) -> None:
-    """Replace all of a run's (category, run_id) partitions, also those for which it has no rows now."""
+def write_runs(rows: DataFrame, path: str, replaced: DataFrame | None) -> None:
+    """Write the (category, run_id) partitions of ``rows`` and empty those of ``replaced`` that have no rows now."""
     rows = rows.select(*[f.name for f in BRONZE_SCHEMA.fields])
-    owned = rows if existing is None else existing.where(F.col("run_id") == run_id)
-    B.replace_partitions(rows, path, owned.select("category", "run_id"))
+    B.replace_partitions(rows, path, (rows if replaced is None else replaced).select("category", "run_id"))
 
 
 def first_success(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +96,7 @@ def new_products_run(
     capped = I.category_cap(common.successes(t, run, seen), cap)
     # The plan may read the table that it replaces, and the rows are used twice.
     rows = _materialise(I.saved_rows(capped, t.product_pages, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(None).cast("int")))
-    write_run(rows, path, run, existing)
+    write_runs(rows, path, None if existing is None else existing.where(F.col("run_id") == run))
     return read_bronze(spark, path).where(F.col("run_id") == run).select(*SAVED, "save_no")
 
 
@@ -110,56 +111,63 @@ def bronze_append(spark: SparkSession, root: str, run_id: str | None = None) ->
 _materialise = I.materialise
 
 
+def replayed_saves(t: Tables, cap: int = 20) -> DataFrame:
+    """What each run saves when all runs are replayed in time order, without the extracted fields.
+
+    Only keys take part: a run's saves are appended to a table that the next run reads to skip them.
+    """
+    path = scratch_path(t.spark, "saves")
+    none = t.spark.createDataFrame([], SAVES)
+    none.write.parquet(path)
+    candidates = _materialise(common.successes(t))
+    for run, seq in common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").select("run_id", "run_seq").collect():
+        earlier = t.spark.read.schema(SAVES).parquet(path).select("category", "id")
+        new = candidates.where(F.col("run_id") == run).join(earlier, ["category", "id"], "left_anti")
+        saved = I.category_cap(new, cap).withColumn("run_seq", F.lit(seq))
+        saved.select(*none.columns).write.mode("append").parquet(path)
+    return t.spark.read.schema(SAVES).parquet(path)
+
+
 def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: str | None = None) -> DataFrame:
     """Replay every run in time order with the cap; each run skips products saved before it.
 
-    Each run replaces only its own (category, run_id) partitions and reads only
-    rows of earlier runs, so the replay can be restarted on the same
+    Only the captures that a run saves are parsed. The replayed runs replace
+    their (category, run_id) partitions, so a replay can be repeated on the same
     ``bronze_path`` after a failure and gives the same table.
     """
     t = Tables(spark, root)
     path = bronze_path or scratch_path(spark, "bronze-history")
-    runs = common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").collect()
-    # Candidates of all runs against legacy seen ids, and the fields of every candidate capture,
-    # computed once; each run below only joins small tables.
-    cands = _materialise(common.successes(t))
-    fields = _materialise(I.capture_fields(cands, t.product_pages))
-    for row in runs:
-        run, seq = row["run_id"], row["run_seq"]
-        saved = read_bronze(spark, path)
-        mine = cands.where(F.col("run_id") == run)
-        if saved is not None:
-            # Only earlier runs count as seen, so re-running a run after a failure rewrites the same rows.
-            earlier = saved.where(F.col("run_seq") < seq).select("category", "id")
-            mine = mine.join(earlier, ["category", "id"], "left_anti")
-        capped = I.category_cap(mine, cap)
-        rows = _materialise(I.attach_fields(capped, fields, extra=("run_id", "save_no")).withColumn("run_seq", F.lit(seq)))
-        write_run(rows, path, run, saved)
-    out = read_bronze(spark, path)
-    if out is None:
-        return spark.createDataFrame([], BRONZE_SCHEMA).select(*SAVED, "save_no", "run_seq")
-    return out.select(*SAVED, "save_no", "run_seq")
+    saves = replayed_saves(t, cap)
+    rows = _materialise(I.attach_fields(saves, I.capture_fields(saves, t.product_pages), extra=("run_id", "save_no", "run_seq")))
+    existing = read_bronze(spark, path)
+    replayed = t.listing_pages.select("run_id").distinct()
+    write_runs(rows, path, None if existing is None else existing.join(replayed, "run_id", "left_semi"))
+    return read_bronze(spark, path).select(*SAVED, "save_no", "run_seq")
 
 
 def history_replay_capped(spark: SparkSession, root: str) -> DataFrame:
     return history_replay(spark, root)
 
 
-def ingested_products(t: Tables) -> DataFrame:
-    """Uncapped ingest of all runs: each (category, id) once, from its earliest saving run.
-
-    This is the batch form of the streaming ingest (``shelfline.streaming``);
-    both give the same rows.
-    """
+def ingested_saves(t: Tables) -> DataFrame:
+    """Uncapped ingest of all runs, without the extracted fields: each (category, id) once, from its earliest saving run."""
     fs = common.successes(t)
     order = common.run_order(t.listing_pages.select("run_id", "fetched_at"))
     fs = fs.join(order, "run_id")
     first = fs.groupBy("category", "id").agg(F.min(F.struct("run_start", "run_id", "url", "snapshot_id")).alias("_f"))
-    chosen = first.select(
+    return first.select(
         "category", "id", F.col("_f.url").alias("url"), F.col("_f.run_id").alias("run_id"),
         F.col("_f.snapshot_id").alias("snapshot_id"),
     )
-    return I.saved_rows(chosen, t.product_pages)
+
+
+def ingested_products(t: Tables) -> DataFrame:
+    """The rows of ``ingested_saves`` with their extracted fields.
+
+    This is the batch form of the streaming ingest (``shelfline.streaming``);
+    both give the same rows.
+    """
+    return I.saved_rows(ingested_saves(t), t.product_pages)
 
 
 def incremental_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -206,21 +214,20 @@ def brand_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_category_products(spark: SparkSession, root: str) -> DataFrame:
-    rows = ingested_products(Tables(spark, root)).select("id", "category")
+    rows = ingested_saves(Tables(spark, root))
     per = rows.groupBy("id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
     return per.where(F.size("categories") >= 2).select("id", F.size("categories").alias("n_categories"), "categories")
 
 
 def saved_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    hist = history_replay(spark, root).groupBy("category").agg(F.count(F.lit(1)).alias("saved"))
+    hist = replayed_saves(t).groupBy("category").agg(F.count(F.lit(1)).alias("saved"))
     cats = t.category_nodes.select("category").unionByName(hist.select("category")).distinct()
     return cats.join(hist, "category", "left").select("category", F.coalesce("saved", F.lit(0)).cast("bigint").alias("saved"))
 
 
 def asset_paths(spark: SparkSession, root: str) -> DataFrame:
-    hist = history_replay(spark, root)
-    return hist.select(
+    return replayed_saves(Tables(spark, root)).select(
         "category", "id",
         F.concat("category", F.lit("_bronze.csv")).alias("bronze_path"),
         F.concat(F.lit("about_item/"), "id", F.lit(".txt")).alias("about_path"),
@@ -268,11 +275,12 @@ def about_text_sink(spark: SparkSession, root: str, out_path: str | None = None)
 def image_manifest(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     h = _last_save(history_replay(spark, root).where(F.col("image_url").isNotNull() & (F.col("image_url") != "")), t.category_nodes)
-    per = h.groupBy("id").agg(F.max_by("image_url", "_key").alias("image_url"))
-    blobs = t.image_blobs.groupBy("id").agg(
-        F.max_by("content", F.struct("fetched_at", F.length("content"))).alias("content")
-    )
-    return per.join(blobs, "id", "left").select(
+    per = _materialise(h.groupBy("id").agg(F.max_by("image_url", "_key").alias("image_url")))
+    # The newest image of each saved id is found without shuffling the bytes: a hash stands for them.
+    version = F.struct("fetched_at", F.length("content").alias("size"), F.xxhash64("content").alias("hash"), F.col("image_url").alias("source"))
+    blobs = t.image_blobs.join(per.select("id"), "id", "left_semi").select("id", version.alias("version"), "content")
+    newest = blobs.groupBy("id").agg(F.max("version").alias("version"))
+    return per.join(blobs.join(newest, ["id", "version"]), "id", "left").select(
         "id", "image_url", F.concat(F.lit("images/"), "id", F.lit(".jpg")).alias("image_path"), "content"
     )
 
@@ -288,15 +296,15 @@ def silver_overwrite(spark: SparkSession, root: str, category: str | None = None
     k = category or common.first_category(t)
     path = silver_path or scratch_path(spark, "silver")
     cols = ["category", "id", "run_id"]
-    ingested = ingested_products(t).select(*cols)
+    ingested = ingested_saves(t).select(*cols)
     ingested.write.mode("overwrite").partitionBy("category").parquet(path)
-    overwrite_category(history_replay(spark, root).select(*cols), path, k)
+    overwrite_category(replayed_saves(t).select(*cols), path, k)
     return spark.read.schema("id string, run_id string, category string").parquet(path).select(*cols)
 
 
 def orphan_assets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    known = common.legacy_seen(t).select("id").unionByName(ingested_products(t).select("id")).distinct()
+    known = common.legacy_seen(t).select("id").unionByName(ingested_saves(t).select("id")).distinct()
     about = t.about_files.select(B.about_id(F.col("file_name")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     images = t.image_blobs.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     return (
@@ -354,7 +362,7 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     cut = _materialise(common.cutoff(t))
     used = cut.where("used")
     links = L.product_links(L.listing_links(used))
-    hist = history_replay(spark, root)
+    hist = replayed_saves(t)
     span = F.floor((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / F.lit(1_000_000)).cast("bigint")
     parts = [
         hist.groupBy(*k).agg(F.count(F.lit(1)).alias("saved")),
