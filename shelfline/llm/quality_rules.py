@@ -2,7 +2,8 @@
 
 Fixed base rules reject very short and very repetitive texts. For all other measures the cutoffs are
 not constants: quantile sketches per language and source describe what is usual there, and a
-document is rejected where it lies far outside that range.
+document is rejected where it lies far outside that range. A source can shift the limits of its
+language only a little, so that one full of junk doesn't make junk usual.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.tables import batch_of, rows_of
@@ -66,20 +67,32 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _quartiles(rows: DataFrame, keys: list[str], tag: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+    return rows.where("NOT base_failed").groupBy(*keys).agg(
         F.count("*").alias(f"rows_{tag}"),
-        *(F.percentile_approx(name, [0.25, 0.75], 2000).alias(f"{name}_{tag}") for name, _, _ in MEASURES),
+        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 2000).alias(f"{name}_{tag}") for name, _, _ in MEASURES),
     ).select(*(F.col(k).alias(f"{k}_{tag}") for k in keys), *(f"{name}_{tag}" for name, _, _ in MEASURES), f"rows_{tag}")
 
 
-def apply_rules(docs: DataFrame, spread: float = 4.0, min_group: int = 50) -> DataFrame:
+def _room(quartiles: Column, spread: float, least: float) -> Column:
+    """How far from the median is still usual.
+
+    Outliers on one side stretch only that side's quartile, so the nearer quartile tells the width.
+    """
+    return F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1]) * (2 * spread + 1) + least
+
+
+def apply_rules(docs: DataFrame, spread: float = 4.0, language_weight: int = 50) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text, lang, source): its measures, base_failed and kept.
 
     A measure is unusual beyond its group's quartiles by ``spread`` interquartile ranges plus the
-    measure's own least distance. Sources with fewer than ``min_group`` documents of a language use
-    the quartiles of the whole language. Null languages and sources are groups of their own, null and
-    empty texts fail the base rules, repeated rows are kept and judged alike, and other columns of
-    ``docs`` are ignored.
+    measure's own least distance. The limits are a mean of those of the source and of the whole
+    language, which counts as much as ``language_weight`` documents of the source, and a source moves
+    them by at most half the language's distance from median to limit. So a source full of junk is
+    judged by its language, as long as less than half of the language is junk. Documents that fail
+    the base rules don't count towards the quartiles.
+
+    Null languages and sources are groups of their own, null and empty texts fail the base rules,
+    repeated rows are kept and judged alike, and other columns of ``docs`` are ignored.
     """
     measured = docs.select(F.col("doc_id").cast("long"), "lang", "source", "text").mapInArrow(_measure, _MEASURED).checkpoint()
     rows = measured.select(
@@ -90,11 +103,17 @@ def apply_rules(docs: DataFrame, spread: float = 4.0, min_group: int = 50) -> Da
     by_source = _quartiles(rows, ["lang", "source"], "source")
     by_lang = _quartiles(rows, ["lang"], "lang")
     joined = rows.join(by_source, F.expr("lang <=> lang_source AND source <=> source_source"), "left").join(by_lang, F.expr("lang <=> lang_lang"), "left")
+    share = F.col("rows_source") / (F.col("rows_source") + language_weight)
     usual = F.lit(True)
     for name, _, least in MEASURES:
-        quartiles = F.when(F.col("rows_source") >= min_group, F.col(f"{name}_source")).otherwise(F.col(f"{name}_lang"))
-        room = (quartiles[1] - quartiles[0]) * spread + least
-        usual &= F.col(name).between(quartiles[0] - room, quartiles[1] + room)
+        source, lang = F.col(f"{name}_source"), F.col(f"{name}_lang")
+        room, own_room = _room(lang, spread, least), _room(source, spread, least)
+        limits = []
+        for side in (-1, 1):
+            limit = lang[1] + side * room
+            moved = (source[1] + side * own_room - limit) * share
+            limits.append(limit + F.greatest(-room / 2, F.least(room / 2, moved)))
+        usual &= F.col(name).between(*limits)
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce(~F.col("base_failed") & usual, F.lit(False)).alias("kept"),
