@@ -50,22 +50,40 @@ _HIDDEN = {"script", "style", "noscript", "template", "svg", "textarea", "title"
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_SIDE_TAGS = set("nav footer aside form menu dialog button".split())
+_HEAD_TAGS = set("base basefont bgsound head link meta noframes noscript script style template title".split())
+_SIDE_TAGS = set("nav footer aside menu dialog button".split())
 _MAIN_TAGS = {"article", "main"}
-_SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|side-?bar|menu|nav\w*|breadcrumbs?"
-    r"|comments?|replies|disqus|footer|header|masthead|related|recommend\w*|share|sharing|social|newsletter|subscribe|login|signup|search|widget|pagination|pager)(?:$|[\s_-])",
-    re.I,
+_SIDE_WORD = (
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|alert|popup|modal|overlay|side-?bar|menu|nav|navbar|navigation|breadcrumbs?"
+    r"|comments?|replies|disqus|footer|related|recommend[a-z]*|share|sharing|social|newsletter|subscribe|login|signup|search|widget|pagination|pager)"
 )
+_PLACE = r"(?:site|global|main|primary|secondary|top|bottom)[_-]+"
+_PART = r"(?:area|bar|block|body|box|buttons?|container|form|inner|items?|links?|list|posts?|section|slot|unit|wrapper|\d+)"
+#: Whole class names and ids. Names such as has-sidebar or post-header say something else about their element.
+_SIDE_NAME = re.compile(rf"(?:{_PLACE})?{_SIDE_WORD}(?:[_-]+(?:{_SIDE_WORD}|{_PART}))*", re.I)
+_HEADER_NAME = re.compile(rf"(?:{_PLACE})?(?:header|masthead)(?:[_-]+{_PART})*", re.I)
 _SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "form", "menu"}
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 
+@dataclass
+class _Named:
+    """An element that looks like a side part by its name, or a form; ``around`` is the next such element around it.
+
+    ``depth`` counts the names up to here, without forms, since some sites wrap whole pages in one.
+    """
+
+    around: _Named | None
+    depth: int
+    side: bool = True
+
+
 @dataclass
 class _Element:
     tag: str
     side: bool
+    named: _Named | None
     main: bool
     hidden: bool
     link: bool
@@ -77,6 +95,7 @@ class Block:
 
     main: bool = False
     side: bool = False
+    named: _Named | None = None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -88,6 +107,7 @@ class Block:
 def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     side, main, hidden = parent.side or tag in _SIDE_TAGS, parent.main or tag in _MAIN_TAGS, parent.hidden or tag in _HIDDEN
     side |= tag == "header" and not parent.main  # an article's own header holds its headline
+    named = False
     if "=" in attributes or "hidden" in attributes:
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
@@ -98,25 +118,47 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
                 main |= value == "articleBody"
             elif name in ("hidden", "aria-hidden"):
                 hidden |= name == "hidden" or value == "true"
-            elif tag not in ("body", "html", "article", "main") and not (tag == "header" and parent.main) and _SIDE_NAMES.search(value):
-                side = True
-    return _Element(tag, side, main, hidden, parent.link or tag == "a")
+            elif tag not in ("body", "html", "article", "main") and not (tag == "header" and parent.main):
+                named |= any(_SIDE_NAME.fullmatch(n) or not parent.main and _HEADER_NAME.fullmatch(n) for n in value.split())
+    around = parent.named
+    if named or tag == "form":
+        around = _Named(around, named + (around.depth if around else 0))
+    return _Element(tag, side, around, main, hidden, parent.link or tag == "a")
+
+
+def _settle_names(named: list[_Named], articles: list[_Element]) -> None:
+    """Decide which named elements, outer ones first, are side parts.
+
+    Those around a main element are not, nor those around the articles that lie in the fewest of
+    them. Further articles within are comments or teasers.
+    """
+    depths = [a.named.depth if a.named else 0 for a in articles]
+    least = min((d for a, d in zip(articles, depths) if a.tag != "main"), default=0)
+    for article, depth in zip(articles, depths):
+        around = article.named if article.tag == "main" or depth == least else None
+        while around and around.side:
+            around.side, around = False, around.around
+    for element in named:
+        element.side |= element.around is not None and element.around.side
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's visible text blocks in order, character references decoded; empty ones are left out.
 
-    Unclosed elements end with their parent. What follows an unclosed comment or tag is no text.
+    Unclosed elements end with their parent, and the head with the first thing that can't stand in it. What follows an unclosed comment or tag is no text.
     """
-    root = _Element("", False, False, False, False)
+    root = _Element("", False, None, False, False, False)
     open_elements, blocks, block = [root], [], Block()
+    named, articles = [], []
 
     def add(text: str) -> None:
+        if open_elements[-1].tag == "head" and text and not text.isspace():
+            open_elements.pop()
         top = open_elements[-1]
         if text and not top.hidden:
             text = html.unescape(text)
             if not block.parts:
-                block.main, block.side = top.main, top.side
+                block.main, block.side, block.named = top.main, top.side, top.named
             block.parts.append(text)
             block.linked += top.link * len(text.split())
             if text.isspace() and len(block.parts) == 1:
@@ -162,12 +204,22 @@ def text_blocks(page: str) -> list[Block]:
                     open_elements.pop()
             if name == "body":
                 del open_elements[1:]
-            open_elements.append(_element(name, tag[3], open_elements[-1]))
+            elif open_elements[-1].tag == "head" and name not in _HEAD_TAGS:
+                open_elements.pop()
+            parent, element = open_elements[-1], _element(name, tag[3], open_elements[-1])
+            open_elements.append(element)
+            if element.named is not parent.named:
+                named.append(element.named)
+            if not element.side and not element.hidden and (name in _MAIN_TAGS or element.main and not parent.main):
+                articles.append(element)
             if name in _RAW:
                 end = re.compile(f"</{name}(?=[\\s/>])", re.I).search(page, at)
                 at = end.start() if end else len(page)
     if block.parts:
         blocks.append(block)
+    _settle_names(named, articles)
+    for block in blocks:
+        block.side |= block.named is not None and block.named.side
     return [b for b in blocks if b.text]
 
 

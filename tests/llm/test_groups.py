@@ -116,6 +116,28 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_main_text_in_common_layouts(spark):
+    tree = html_text.train_tree(spark)
+
+    def main_text(page):
+        blocks = html_text.text_blocks(page)
+        return [b.text for b, x in zip(blocks, html_text.block_features(blocks)) if html_text.is_main(x, tree)]
+
+    story = "<h1>Head</h1><p>" + "running text " * 20 + "</p>"
+    want = ["Head", ("running text " * 20).strip()]
+    comments = "<div id='comments' class='comments-area'><article class=comment><p>" + "I liked it " * 10 + "</p></article></div>"
+    side = "<div class='sidebar'><p>" + "about us " * 20 + "</p></div>"
+    for name in ("has-sidebar", "no-sidebar", "sidebar", "search", "content with-share-bar"):
+        assert main_text(f"<body><div class='{name}'><article>{story}</article>{comments}</div></body>") == want, name
+        assert main_text(f"<body><div id='{name}'><main><div class=header>{story}</div></main></div>{side}</body>") == want, name
+    assert main_text(f"<body><form><article><div class='post-header'><h1>Head</h1></div>{story[13:]}</article></form>{comments}{side}") == want
+    assert main_text(f"<body><div class='has-sidebar'><div>{story}</div>{side}</div></body>") == want
+    for head in ("<head><title>t</title><meta charset=utf-8>", "<html><head>\n<style>p{}</style><script>1</script>\n"):
+        assert main_text(f"{head}<article>{story}</article>") == want
+        assert main_text(f"{head}<div>{story}</div>") == want
+    assert main_text("<head><title>t</title>" + "running text " * 20) == want[1:]
+
+
 def test_tree_agrees_with_its_labelled_blocks(spark):
     tree = html_text.train_tree(spark)
     assert all(html_text.is_main(row[:-1], tree) == bool(row[-1]) for row in html_text.LABELLED_BLOCKS)
