@@ -1,7 +1,7 @@
 """Near-duplicate vectors: exact pairs above a cosine threshold by dual traversal of cover trees.
 
 Vectors of one label are dealt to cells around pivots. Two cells are compared only if their covering
-radii let them hold a pair within the threshold. Within a pair of cells each side gets a cover tree,
+radii let them hold a pair within the threshold, and large cells are compared part by part. Within a pair of cells each side gets a cover tree,
 nested levels of centres whose radii halve, and both trees are descended together: a pair of nodes
 is dropped as soon as the distance of its centres exceeds both covering radii plus the threshold.
 Where vectors of a label have no structure at all, nothing can be dropped early and the work grows
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
@@ -24,6 +24,7 @@ from shelfline.llm.tables import batch_of
 _RADII = (1.0, 0.5, 0.25)
 _SLACK = 1e-6  # rounding of distances, far below any radius
 _BLOCK = 1024
+_GATHERED = 1_000_000
 _LINKS = pa.schema([("vec_id", pa.int64()), ("linked", pa.int64()), ("lowest", pa.int64())])
 
 
@@ -84,6 +85,20 @@ def close_pairs(a: CoverTree, b: CoverTree, least_cosine: float, level: int = 0,
             yield from close_pairs(a, b, least_cosine, level + 1, p + left.start, q + right.start)
 
 
+def _gathered(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer batches, none larger than one of the given batches and _GATHERED pairs together."""
+    held, size = [], 0
+    for batch in batches:
+        if len(batch[0]):
+            held.append(batch)
+            size += len(batch[0])
+        if size >= _GATHERED:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest row that each of ``size`` rows reaches through the links a-b."""
     low = np.arange(size)
@@ -113,43 +128,69 @@ def _place(distinct: DataFrame, pivots: dict[str, np.ndarray]) -> DataFrame:
     return distinct.select("space", "vec_id", "copies", "embedding").mapInArrow(run, "space string, vec_id long, copies long, cell int, distance double, embedding array<double>")
 
 
-def _cell_pairs(placed: DataFrame, pivots: dict[str, np.ndarray], reach: float) -> DataFrame:
-    """space, cell, i, j: for each cell, the pairs of cells it is part of whose covering radii leave room for a link."""
+def _cell_pairs(placed: DataFrame, pivots: dict[str, np.ndarray], reach: float, part_rows: int) -> DataFrame:
+    """space, cell, i, j: for each cell, the pairs of cells it is part of whose covering radii leave room for a link.
+
+    ``own`` and ``others`` are the numbers of parts of the cell and of the other one. Vectors without
+    pivots are listed only if they need more than one part.
+    """
+    cells = placed.groupBy("space", "cell").agg(F.max("distance").alias("radius"), F.ceil(F.count("*") / part_rows).cast("int").alias("parts")).checkpoint()
     radii: dict[str, np.ndarray] = {space: np.full(len(x), -math.inf) for space, x in pivots.items()}
-    for row in placed.where("cell >= 0").groupBy("space", "cell").agg(F.max("distance").alias("radius")).collect():
+    parts = {}
+    for row in cells.where("cell >= 0").collect():
         radii[row.space][row.cell] = row.radius
+        parts[row.space, row.cell] = row.parts
     pairs = []
     for space, x in pivots.items():
         near = _distance(x @ x.T) <= radii[space][:, None] + radii[space] + reach
         np.fill_diagonal(near, True)
         for i, j in zip(*(axis.tolist() for axis in np.nonzero(np.triu(near)))):
-            pairs += [(space, cell, i, j) for cell in {i, j}]
-    return placed.sparkSession.createDataFrame(pairs, "space string, cell int, i int, j int")
+            pairs += [(space, cell, i, j, parts.get((space, cell), 1), parts.get((space, i + j - cell), 1)) for cell in {i, j}]
+    unplaced = cells.where("cell < 0 AND parts > 1").select("space", "cell", F.col("cell").alias("i"), F.col("cell").alias("j"), F.col("parts").alias("own"), F.col("parts").alias("others"))
+    return placed.sparkSession.createDataFrame(pairs, "space string, cell int, i int, j int, own int, others int").union(unplaced)
+
+
+def _tiles(placed: DataFrame, pairs: DataFrame) -> GroupedData:
+    """Bring each part of cell i together with each part of cell j, as one group (space, i, j, p, q)."""
+    part, other = F.col("part"), F.col("other")
+    swap = F.when(F.col("i") == F.col("j"), part > other).otherwise(F.col("cell") == F.col("j"))
+    return (
+        placed.join(F.broadcast(pairs), ["space", "cell"], "left")
+        .select(
+            "space", F.coalesce("i", F.lit(-1)).alias("i"), F.coalesce("j", F.lit(-1)).alias("j"), "vec_id", "copies", "cell", "embedding",
+            F.pmod(F.xxhash64("vec_id"), F.coalesce("own", F.lit(1))).cast("int").alias("part"),
+            F.explode(F.sequence(F.lit(0), F.coalesce("others", F.lit(1)) - 1)).alias("other"),
+        )
+        .select("space", "i", "j", F.when(swap, other).otherwise(part).alias("p"), F.when(swap, part).otherwise(other).alias("q"), "vec_id", "copies", "cell", "part", "embedding")
+        .groupBy("space", "i", "j", "p", "q")
+    )
 
 
 def _compare_cells(least_cosine: float):
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        ids, copies, cell = (rows[c].to_numpy() for c in ("vec_id", "copies", "cell"))
+        ids, copies, cell, part = (rows[c].to_numpy() for c in ("vec_id", "copies", "cell", "part"))
         points = _unit(rows["embedding"].to_pylist())
-        i, j = key[1].as_py(), key[2].as_py()
-        left, right = np.flatnonzero(cell == i), np.flatnonzero(cell == j)
+        i, j, p, q = (k.as_py() for k in key[1:])
+        left, right = np.flatnonzero((cell == i) & (part == p)), np.flatnonzero((cell == j) & (part == q))
         if not len(left) or not len(right):
             return _LINKS.empty_table()
+        alone = (i, p) == (j, q)
         tree = CoverTree(points[left])
-        found = list(close_pairs(tree, tree if i == j else CoverTree(points[right]), least_cosine))
-        a, b = (np.concatenate([np.zeros(0, int), *side]) for side in zip(*found)) if found else np.zeros((2, 0), int)
-        a, b = left[a], right[b]
-        if i == j:  # every pair was found from both sides
-            a, b = a[a < b], b[a < b]
-        linked = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        linked, lowest = np.zeros(len(ids)), np.arange(len(ids))
+        for a, b in _gathered(close_pairs(tree, tree if alone else CoverTree(points[right]), least_cosine)):
+            a, b = left[a], right[b]
+            if alone:  # every pair is found from both sides
+                a, b = a[a < b], b[a < b]
+            linked += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            lowest = local_components(len(ids), lowest[a], lowest[b])[lowest]
         hit = np.flatnonzero(linked)
-        return pa.Table.from_arrays([pa.array(ids[hit]), pa.array(linked[hit].astype(np.int64)), pa.array(ids[local_components(len(ids), a, b)[hit]])], schema=_LINKS)
+        return pa.Table.from_arrays([pa.array(ids[hit]), pa.array(linked[hit].astype(np.int64)), pa.array(ids[lowest[hit]])], schema=_LINKS)
 
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, cell_rows: int = 1000, max_pivots: int = 512) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, cell_rows: int = 1000, max_pivots: int = 512, part_rows: int = 4000) -> DataFrame:
     """Link the rows of ``vectors`` (vec_id, embedding, label) with equal labels and a cosine of ``least_cosine`` or more.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
@@ -158,7 +199,8 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, cell_
     lengths. Rows that are equal in all three columns count once, and other columns are ignored.
 
     There is one cell for each ``cell_rows`` distinct vectors, but ``max_pivots`` at most, which
-    bounds what is broadcast.
+    bounds what is broadcast. Cells of more than ``part_rows`` vectors are split into parts, which
+    bounds what one comparison holds in memory.
     """
     values = F.col("embedding")
     sound = F.col("label").isNotNull() & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(values, lambda x: x != 0)
@@ -173,11 +215,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, cell_
     chosen = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(max_pivots, distinct.count() // cell_rows)).select("space", "embedding").collect()
     pivots = {space: _unit([r.embedding for r in chosen if r.space == space]) for space in {r.space for r in chosen}}
     placed = _place(distinct, pivots).checkpoint()
-    pairs = _cell_pairs(placed, pivots, math.sqrt(2 - 2 * least_cosine) + _SLACK)
+    pairs = _cell_pairs(placed, pivots, math.sqrt(2 - 2 * least_cosine) + _SLACK, part_rows)
     links = (
-        placed.join(F.broadcast(pairs), ["space", "cell"], "left")
-        .select("space", F.coalesce("i", F.lit(-1)).alias("i"), F.coalesce("j", F.lit(-1)).alias("j"), "vec_id", "copies", "cell", "embedding")
-        .groupBy("space", "i", "j")
+        _tiles(placed, pairs)
         .applyInArrow(_compare_cells(least_cosine), "vec_id long, linked long, lowest long")
         .checkpoint()
     )

@@ -3,8 +3,10 @@
 import hashlib
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from shelfline.llm import components, embedding_duplicates, html_text, near_duplicates, warc
 from shelfline.session import scratch_path
@@ -69,13 +71,26 @@ def test_near_vectors_equal_all_pairs(spark):
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows[:sound]}
     links = [(a, b) for a, b in itertools.combinations(unit, 2) if rows[a][2] == rows[b][2] and unit[a] @ unit[b] >= 0.98]
     want = components_of([r[0] for r in rows], links)
-    for cell_rows in (1000, 20):
-        got = {r.vec_id: r for r in embedding_duplicates.near_duplicate_vectors(table, cell_rows=cell_rows).collect()}
+    for cell_rows, part_rows in ((1000, 4000), (20, 4000), (1000, 30), (20, 4)):
+        got = {r.vec_id: r for r in embedding_duplicates.near_duplicate_vectors(table, cell_rows=cell_rows, part_rows=part_rows).collect()}
         assert {i: r.component_id for i, r in got.items()} == want
         assert all(r.n_links == sum(i in link for link in links) for i, r in got.items())
     assert embedding_duplicates.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_a_tight_cluster_of_vectors_is_compared_in_little_memory():
+    size = 5000
+    vectors = 1 + 0.01 * np.random.default_rng(6).normal(size=(size, 8))
+    zeros = np.zeros(size, np.int32)
+    rows = pa.table({"vec_id": np.arange(size), "copies": np.ones(size, np.int64), "cell": zeros, "part": zeros, "embedding": vectors.tolist()})
+    tracemalloc.start()
+    links = embedding_duplicates._compare_cells(0.98)((pa.scalar("1:8"), *[pa.scalar(0)] * 4), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links["linked"].to_pylist()) == {size - 1} and set(links["lowest"].to_pylist()) == {0}
+    assert peak < 600 << 20  # a list of all 25 million pairs and its copies take nearly twice that
+
+
 def test_archives_round_trip(spark):
     large = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n é</p>" * 40
     rows = [(1, "http://a/x y", large), (2, "http://b/", large), (3, None, "small"), (4, "http://c/", "small"), (5, "http://d/\r\nX: 1", None), (6, "", large + "!"), (6, "", large + "!")]
