@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
 from shelfline.llm.shingles import shingle_set
-from shelfline.llm.tables import batch_of, rows_of
+from shelfline.llm.tables import batch_of, document_number, rows_of
 
 BANDS, ROWS = 50, 6
 PERCENT = 75
@@ -31,7 +31,7 @@ _TILE_SHINGLES = 2_000_000
 _draw = np.random.default_rng(20_011)
 _A = _draw.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _B = _draw.integers(0, 1 << 32, BANDS * ROWS).astype(np.uint32)
-_SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())), ("signature", pa.binary())])
+_SKETCH = pa.schema([("given_id", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())), ("signature", pa.binary())])
 _SET = pa.schema([("shingles", pa.binary()), ("signature", pa.binary())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -63,7 +63,7 @@ def sketch(text: str | None) -> tuple[int, bytes | None, list[int] | None, bytes
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch_of(((doc, *sketch(text)) for doc, text in rows_of(batch)), _SKETCH)
+        yield batch_of(((given, doc, *sketch(text)) for given, doc, text in rows_of(batch)), _SKETCH)
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +176,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and kept (true
     for that document). Null texts and texts without words link with nothing. Repeated rows are kept
-    and fall into one component; other columns of ``docs`` are ignored.
+    and fall into one component; other columns of ``docs`` are ignored. Rows without a doc_id are
+    grouped by a number made from their text, which is larger than usual ids: they are kept, with that
+    number as component_id, only if their group has no smaller id.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = docs.mapInArrow(_sketch_batches, "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary").checkpoint()
+    docs = docs.select(F.col("doc_id").cast("long").alias("given_id"), document_number().alias("doc_id"), "text")
+    sketches = docs.mapInArrow(_sketch_batches, "given_id long, doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary").checkpoint()
     texts = (  # equal sets once, under their smallest document
         sketches.where("n_shingles > 0")
         .groupBy("set_id")
@@ -195,8 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     named = texts.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id")).checkpoint()
     return (
-        sketches.select("doc_id", "n_shingles", "set_id")
+        sketches.select("given_id", "doc_id", "n_shingles", "set_id")
         .join(named, "set_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .select(F.col("given_id").alias("doc_id"), "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
     )

@@ -33,6 +33,12 @@ def fold_of(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def document_number() -> Column:
+    """The doc_id, or for rows without one a number from 2^62 up that is made from the text."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of an Arrow batch as tuples of Python values."""
     return zip(*(column.to_pylist() for column in batch.columns))

@@ -58,6 +58,13 @@ def test_near_duplicates_equal_all_pairs(make_docs, odd_texts):
     assert near_duplicates.near_duplicates(make_docs([])).count() == 0
 
 
+def test_near_duplicates_without_doc_id(make_docs):
+    copied, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = near_duplicates.near_duplicates(make_docs([(None, copied), (7, copied), (5, copied), (None, copied + " end"), (None, other)])).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in rows if r.component_id < 100) == [(0, 5, False), (0, 5, False), (5, 5, True), (7, 5, False)]
+    assert [(r.doc_id, r.kept) for r in rows if r.component_id >= 100] == [(None, True)]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     rows, nan, inf = [], float("nan"), float("inf")
