@@ -34,7 +34,7 @@ def archived_captures(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("type") == "metadata", F.col("payload").cast("string")).alias("fields"),
     )
     revisit = F.col("response.type") == "revisit"
-    page_of = lambda record: F.regexp_extract(record, r"capture:(-?\d+):", 1).cast("long")
+    page_of = lambda record: F.regexp_extract(record, r"capture:(-?\d+):", 1).try_cast("long")
     return warc.assemble(slim).select(
         page_of(F.col("record_id")).alias("page_id"),
         F.when(revisit, F.regexp_extract("metadata.fields", r"payloadLength: (\d+)", 1).cast("long")).otherwise(F.col("response.size")).alias("payload_bytes"),

@@ -37,7 +37,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1000, recor
     The payload is the html in UTF-8; null counts as empty. Of the captures with one payload of
     ``revisit_bytes`` or more, the one with the largest page_id is a response and the others are
     revisits, which refer to it and hold no payload. Rows equal in page_id, url and html share their
-    record ids and are read back as one capture. Other columns of ``pages`` are ignored.
+    record ids and are read back as one capture. Record ids of pages without a page_id say "none" in its
+    place. Other columns of ``pages`` are ignored.
     """
     captures = pages.select(
         F.col("page_id").cast("long"),
@@ -53,12 +54,12 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1000, recor
         .select("digest", "first")
         .checkpoint()
     )
-    urn = lambda row, kind: F.concat(F.lit("<urn:capture:"), row["page_id"].cast("string"), F.lit(":"), row["mark"], F.lit(f":{kind}>"))
+    urn = lambda row, kind: F.concat(F.lit("<urn:capture:"), F.coalesce(row["page_id"].cast("string"), F.lit("none")), F.lit(":"), row["mark"], F.lit(f":{kind}>"))
     own, uri, digest = urn(name, "response"), ("WARC-Target-URI", F.col("url")), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))
     request = _record("request", urn(name, "request"), [("WARC-Concurrent-To", own), uri], "application/http;msgtype=request", F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{_BREAK}{_BREAK}")))
     response = _record("response", own, [uri, digest], "application/http;msgtype=response", F.concat(F.lit(_HTTP_HEAD), "payload"))
     revisit = _record("revisit", own, [uri, digest, ("WARC-Refers-To", urn(F.col("first"), "response"))], "application/http;msgtype=response", F.lit(_HTTP_HEAD))
-    metadata = _record("metadata", urn(name, "metadata"), [("WARC-Concurrent-To", own), uri], "application/warc-fields", F.concat(F.lit("pageId: "), F.col("page_id").cast("string"), F.lit(f"{_BREAK}payloadLength: "), F.col("size").cast("string"), F.lit(_BREAK)))
+    metadata = _record("metadata", urn(name, "metadata"), [("WARC-Concurrent-To", own), uri], "application/warc-fields", F.concat(F.coalesce(F.concat(F.lit("pageId: "), F.col("page_id").cast("string"), F.lit(_BREAK)), F.lit("")), F.lit("payloadLength: "), F.col("size").cast("string"), F.lit(_BREAK)))
     is_revisit = F.col("first").isNotNull() & (F.col("first") != name)
     (
         captures.join(repeated, "digest", "left")

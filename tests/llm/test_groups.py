@@ -8,7 +8,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from shelfline.llm import components, embedding_duplicates, html_text, near_duplicates, warc
+from shelfline.llm import components, embedding_duplicates, html_text, near_duplicates, queries, warc
 from shelfline.session import scratch_path
 
 
@@ -117,6 +117,14 @@ def test_archives_round_trip(spark):
     assert warc.assemble(warc.read_records(spark, empty)).count() == 0
 
 
+def test_archived_pages_without_page_id(spark, tmp_path):
+    pages = [(None, "http://a/", "one"), (None, "http://b/", "two"), (3, "http://c/", "two")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archived_captures(spark, str(tmp_path)).collect()
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.payload_digest) for r in found) == sorted((page or 0, 3, digest(html)) for page, _, html in pages)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body>
 <header><h1>The site</h1><a href=/>Home</a></header><nav><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></nav>
 <div class="cookie-notice"><p>We keep small files on your machine to remember what you have chosen, is that fine?</p></div>
