@@ -10,32 +10,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import near_duplicates, packing, quality_ranker, quality_rules
-from shelfline.llm.tables import read_corpus_table
+from shelfline.llm.tables import document_number, read_corpus_table
 from shelfline.session import prepare, scratch_path
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` whose document number is a doc_id of ``kept``."""
+    return docs.withColumn("_number", document_number()).join(kept.select(F.col("doc_id").alias("_number")), "_number", "left_semi").select(*docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id in every row, so that verdicts find their way back."""
+    return docs.withColumn("doc_id", document_number())
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the preference ranking scores below its threshold."""
     prepare(spark)
     ranking = quality_ranker.train(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return _keep(docs, quality_ranker.rank(docs, ranking).where(F.col("score") >= ranking.threshold))
+    return _keep(docs, quality_ranker.rank(_numbered(docs), ranking).where(F.col("score") >= ranking.threshold))
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far outside what is usual in their language and source."""
     prepare(spark)
-    return _keep(docs, quality_rules.apply_rules(docs).where("kept"))
+    return _keep(docs, quality_rules.apply_rules(_numbered(docs)).where("kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and one row of each document."""
     prepare(spark)
-    return _keep(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    kept = near_duplicates.near_duplicates(_numbered(docs)).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
+    repeated = _keep(docs, kept.where("rows > 1")).withColumn("_number", document_number()).dropDuplicates(["_number"])
+    return _keep(docs, kept.where("rows = 1")).union(repeated.select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
