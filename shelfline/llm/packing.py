@@ -22,13 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.recent import RecentResults
 from shelfline.llm.tokenizer_files import default_path, load_tokenizer
 
 SENTENCE_CUT, HARD_CUT = 2, 10
 GRID = 64
 _MIN_UNPADDED = 256
 _CHUNK_TOKENS = 1 << 19
-_CACHED_WORDS = 500_000
+_CACHED_CHARACTERS = 4_000_000
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SCHEMA = pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in _PIECES.split(", ")])
@@ -44,7 +45,7 @@ class ByteBpeEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = load_tokenizer(path)
-        self._ids: dict[str, bytes] = {}  # of words behind a space
+        self._words = RecentResults(lambda words: self._encode([f" {word}" for word in words]), _CACHED_CHARACTERS)
         pieces = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self.ends = np.array([p.endswith((".", "!", "?", "Ċ")) for p in pieces])  # U+010A stands for a line feed
         self.opens = np.array([p.startswith(("Ġ", "Ċ")) for p in pieces])  # U+0120 stands for a space
@@ -54,12 +55,9 @@ class ByteBpeEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [[text] if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
-        if len(self._ids) > _CACHED_WORDS:
-            self._ids.clear()
-        new = list(set().union(*(words[1:] for words in split)).difference(self._ids))
-        self._ids.update(zip(new, self._encode([f" {word}" for word in new])))
+        ids = self._words.of(set().union(*(words[1:] for words in split)))
         starts = self._encode([words[0] for words in split])
-        return [np.frombuffer(b"".join([start, *map(self._ids.__getitem__, words[1:])]), "<u4") for start, words in zip(starts, split)]
+        return [np.frombuffer(b"".join([start, *map(ids.__getitem__, words[1:])]), "<u4") for start, words in zip(starts, split)]
 
 
 @cache

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import embedding_duplicates, html_text, language_id, language_model, near_duplicates, packing, quality_ranker, quality_rules, warc, word_bpe
+from shelfline.llm import embedding_duplicates, html_text, language_id, language_model, near_duplicates, packing, quality_ranker, quality_rules, repeated_passages, token_alignment, warc, word_bpe
 from shelfline.llm.tables import fold_of, read_corpus_table
 from shelfline.session import scratch_path
 
@@ -88,3 +88,15 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page and its length."""
     return html_text.extract_text(read_corpus_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in passages found elsewhere, and a digest of the rest."""
+    return repeated_passages.remove_repeated_passages(read_corpus_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in each document, and how usual their links are."""
+    return token_alignment.align_documents(read_corpus_table(spark, root, "documents"))
