@@ -38,7 +38,11 @@ def paged_captures(listing_pages: DataFrame) -> DataFrame:
     (per page and per run and category) without further shuffles. Copies share
     their snapshot_id and therefore their run and category.
     """
-    parsed = passes.listing_pass(with_health(listing_pages))
+    return by_listing(passes.listing_pass(with_health(listing_pages)))
+
+
+def by_listing(parsed: DataFrame) -> DataFrame:
+    """Parsed listing captures without copies, those of each run and category together."""
     return parsed.repartition("run_id", "category").dropDuplicates(["run_id", "category", "snapshot_id"])
 
 

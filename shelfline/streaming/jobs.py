@@ -22,9 +22,12 @@ from shelfline.session import checkpoint_root, prepare, scratch_path
 from shelfline.sources.tables import LISTING_PAGES, PRODUCT_PAGES, check_schema, read_table, table_path
 
 CAPTURE_STATE = (
-    "snapshot_id bigint, run_id string, category string, page_no int, fetched_at timestamp, "
-    "hrefs array<string>, has_next boolean"
+    "snapshot_id bigint, category string, page_no int, fetched_at timestamp, "
+    "hrefs array<string>, has_next boolean, run_id string"
 )
+ARRIVALS = "run_id string, category string, first_at timestamp, batch_id bigint"
+WAITING = "run_id string, category string, id string, url string, page_no int, link_pos int"
+COMMITS = "commit int, last_batch bigint"
 INGEST_SCHEMA = (
     "id string, url string, title string, price string, rating string, brand string, color string, "
     "facts map<string,string>, about_text string, image_url string, fetched_at timestamp, run_id string, category string"
@@ -77,17 +80,21 @@ def _run(query, stop_after_batches: int | None):
 class IncrementalIngest:
     """Ingest listing captures as they arrive: every new healthy product once per category, no cap.
 
-    State lives in tables, not in a watermark, so no capture is dropped for
-    lateness. Each micro-batch parses its listing captures and appends them,
-    tagged with the batch id, to a capture table. Once the stream has
-    consumed what is available, a commit step looks at all links received so
-    far whose product is not saved yet, and appends those with a usable page
-    to the bronze table (partitioned by category). Arrival order within one
-    invocation therefore does not change the result, a page that arrives after
-    its listing is picked up by the next commit, a repeated commit adds
-    nothing, and a saved row is never rewritten.
-    Only product pages of unsaved links are read for a title, and only those
-    of newly saved products are fully parsed.
+    State lives in tables, not in a watermark, so no capture is dropped for lateness:
+
+    * ``captures``: parsed listing captures, partitioned by run;
+    * ``arrivals``: which runs and categories each micro-batch brought captures of;
+    * ``waiting``: the links whose product is not saved yet, one version for each commit;
+    * ``commits``: the micro-batches that each commit took in;
+    * ``bronze``: the saved products, partitioned by category.
+
+    Each micro-batch only parses and appends its captures. Once the stream has consumed what is
+    available, a commit finds the links of those runs and categories that got new captures, adds them to
+    the waiting links, and saves the products that now have a usable page. Other listing captures are
+    not read again, however long the history is. Arrival order within one invocation doesn't change the
+    result, a page that arrives after its listing is picked up by the next commit, and a saved row is
+    never rewritten. A commit that was cut short is repeated from the state before it; products that it
+    had saved already are skipped. Old versions of ``waiting`` are never read again and may be removed.
     """
 
     def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None, origin: str = C.SHOP_ORIGIN):
@@ -96,30 +103,51 @@ class IncrementalIngest:
         self.origin = origin
         base = work_dir or scratch_path(spark, "incremental")
         self.captures_path = f"{base}/captures"
+        self.arrivals_path = f"{base}/arrivals"
+        self.waiting_path = f"{base}/waiting"
+        self.commits_path = f"{base}/commits"
         self.bronze_path = f"{base}/bronze"
         self.checkpoint_path = f"{base}/checkpoint"
 
     def _append_captures(self, batch: DataFrame, batch_id: int) -> None:
         cols = [c.split()[0] for c in CAPTURE_STATE.split(", ")]
-        parsed = P.listing_captures(batch).select(*cols, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        parsed.write.mode("append").parquet(self.captures_path)
+        P.paged_captures(batch).select(*cols).write.mode("append").partitionBy("run_id").parquet(self.captures_path)
+        groups = batch.groupBy("run_id", "category").agg(F.min("fetched_at").alias("first_at")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        groups.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(self.arrivals_path)
+
+    def _links_of(self, groups: DataFrame) -> DataFrame:
+        """The product links on used pages of some runs and categories, each product once at its first link."""
+        run_ids = [row[0] for row in groups.select("run_id").distinct().collect()]
+        stored = self.spark.read.schema(CAPTURE_STATE).parquet(self.captures_path).where(F.col("run_id").isin(run_ids))
+        captures = P.by_listing(stored.join(groups, ["run_id", "category"], "left_semi"))
+        first = F.min(F.struct("page_no", "link_pos")).alias("first")
+        links = L.used_page_links(L.listing_cutoff(captures), self.origin).groupBy("run_id", "category", "id", "url").agg(first)
+        return links.select("run_id", "category", "id", "url", "first.*")
 
     def commit(self) -> None:
-        """Save the products of all links that are not saved yet, also where only the product page is new."""
+        """Save the products of all waiting links that have a usable page now, also where only the page is new."""
         spark = self.spark
-        stored = _read_or_none(spark, self.captures_path, CAPTURE_STATE + ", batch_id bigint")
-        if stored is None:
+        arrivals = _read_or_none(spark, self.arrivals_path, ARRIVALS)
+        if arrivals is None:
             return
-        caps = P.one_per_capture(stored.drop("batch_id"))
-        runs = caps.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
+        commits = _read_or_none(spark, self.commits_path, COMMITS)
+        number, last_batch = (0, -1) if commits is None else commits.agg(F.max(F.struct("commit", "last_batch")).alias("last")).first().last
+        newest = arrivals.agg(F.max("batch_id")).first()[0]
+
+        waiting = spark.createDataFrame([], WAITING) if number == 0 else spark.read.schema(f"{WAITING}, commit int").parquet(self.waiting_path).where(F.col("commit") == number).drop("commit")
+        if newest > last_batch:
+            groups = arrivals.where(F.col("batch_id") > last_batch).select("run_id", "category").distinct()
+            waiting = waiting.join(groups, ["run_id", "category"], "left_anti").unionByName(self._links_of(groups))
         seen = B.seen_ids(read_table(spark, self.root, "bronze_files"))
         held = _read_or_none(spark, self.bronze_path, INGEST_SCHEMA)
         if held is not None:
             seen = seen.unionByName(held.select("category", "id"))
-        new = I.materialise(L.new_links(L.listing_cutoff(caps), seen, self.origin))
+        waiting = I.materialise(waiting.join(seen, ["category", "id"], "left_anti"))
+
         product_pages = read_table(spark, self.root, "product_pages")
-        wanted = product_pages.join(new.select("url").distinct(), "url", "left_semi")
-        fs = I.first_success(new, I.first_usable(P.product_probed(wanted))).join(runs, "run_id")
+        wanted = product_pages.join(waiting.select("url").distinct(), "url", "left_semi")
+        runs = arrivals.groupBy("run_id").agg(F.min("first_at").alias("run_start"))
+        fs = I.first_success(waiting, I.first_usable(P.product_probed(wanted))).join(runs, "run_id")
         best = fs.groupBy("category", "id").agg(F.min(F.struct("run_start", "run_id", "url", "snapshot_id")).alias("_f"))
         chosen = best.select(
             "category", "id", F.col("_f.url").alias("url"), F.col("_f.run_id").alias("run_id"),
@@ -128,6 +156,10 @@ class IncrementalIngest:
         rows = I.materialise(I.saved_rows(chosen, product_pages))
         rows.select(*INGEST_COLUMNS).write.mode("append").partitionBy("category").parquet(self.bronze_path)
 
+        left = waiting.join(rows.select("category", "id"), ["category", "id"], "left_anti")
+        left.write.mode("overwrite").parquet(f"{self.waiting_path}/commit={number + 1}")
+        spark.createDataFrame([(number + 1, newest)], COMMITS).coalesce(1).write.mode("append").parquet(self.commits_path)
+
     def run(self, source_path: str | None = None, max_files_per_trigger: int | None = None,
             stop_after_batches: int | None = None) -> None:
         """Consume the available listing captures, then commit (unless stopped early)."""

@@ -49,10 +49,36 @@ def test_product_page_that_arrives_after_its_listing(spark, root, tmp_path):
     job.run()
     early = job.result().count()
     pages.where("pmod(hash(url), 2) = 1").write.mode("append").parquet(target)
+    # Without new listing captures, those of earlier invocations are not read.
+    os.rename(job.captures_path, f"{job.captures_path}-away")
     job.run()
+    os.rename(f"{job.captures_path}-away", job.captures_path)
     assert early < job.result().count() == runs.incremental_batch(spark, root).count()
 
 
+def test_commit_cut_short_is_repeated(spark, root, tmp_path):
+    job = jobs.IncrementalIngest(spark, root, work_dir=str(tmp_path / "cut"))
+    job.run()
+    cols = ["category", "id", "url", "run_id"]
+    whole = rows(job.result(), cols)
+    # As if the first commit had stopped after it appended its products: its waiting links and its entry are missing.
+    job.waiting_path, job.commits_path = str(tmp_path / "new-waiting"), str(tmp_path / "new-commits")
+    job.run()
+    assert rows(job.result(), cols) == whole
+
+
+def test_listings_that_arrive_over_several_invocations(spark, root, tmp_path):
+    pages = spark.read.parquet(os.path.join(root, "listing_pages.parquet")).cache()
+    source = str(tmp_path / "arriving")
+    job = jobs.IncrementalIngest(spark, root, work_dir=str(tmp_path / "arriving-work"))
+    for part in range(3):  # pages of one run and category are spread over all three
+        pages.where(f"pmod(snapshot_id, 3) = {part}").coalesce(1).write.mode("append").parquet(source)
+        job.run(source_path=source)
+    got = {(r.category, r.id) for r in job.result().collect()}
+    assert got >= {(r.category, r.id) for r in runs.incremental_batch(spark, root).collect()}
+    assert job.result().count() == len(got)
+
+
 def test_capture_dedup_restart(spark, root, tmp_path):
     src = split_copy(spark, root, "product_pages", str(tmp_path / "pp"))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
