@@ -189,10 +189,20 @@ def replace_partitions(rows: DataFrame, path: str, owned: DataFrame) -> None:
     """
     keys = owned.columns
     stale = owned.distinct().join(rows.select(*keys).distinct(), keys, "left_anti").collect()
+    write_partitions(rows, path, keys)
+    empty_partitions(rows.sparkSession, path, rows.schema, [row.asDict() for row in stale])
+
+
+def write_partitions(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Write ``rows`` partitioned by ``keys``, replacing only the partitions they fall into."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-    empty = rows.drop(*keys).limit(0)
-    for row in stale:
-        empty.write.mode("overwrite").parquet(partition_path(path, row.asDict(), rows.sparkSession))
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, stale: list[dict[str, str]]) -> None:
+    """Replace the named partitions of a table by ones without rows."""
+    for values in stale:
+        empty = spark.createDataFrame([], schema).drop(*values)
+        empty.write.mode("overwrite").parquet(partition_path(path, values, spark))
 
 
 def partition_path(path: str, values: dict[str, str], spark: SparkSession) -> str:

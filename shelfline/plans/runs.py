@@ -116,12 +116,15 @@ def replayed_saves(t: Tables, cap: int = 20) -> DataFrame:
 
     Only keys take part: a run's saves are appended to a table that the next run reads to skip them.
     """
-    path = scratch_path(t.spark, "saves")
+    path, candidates_path = scratch_path(t.spark, "saves"), scratch_path(t.spark, "candidates")
     none = t.spark.createDataFrame([], SAVES)
     none.write.parquet(path)
-    candidates = _materialise(common.successes(t))
+    found = common.successes(t)
+    found.repartition("run_id").write.partitionBy("run_id").parquet(candidates_path)
+    candidates = t.spark.read.schema(found.schema).parquet(candidates_path)
     for run, seq in common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").select("run_id", "run_seq").collect():
         earlier = t.spark.read.schema(SAVES).parquet(path).select("category", "id")
+        # Only the folder of this run is read.
         new = candidates.where(F.col("run_id") == run).join(earlier, ["category", "id"], "left_anti")
         saved = I.category_cap(new, cap).withColumn("run_seq", F.lit(seq))
         saved.select(*none.columns).write.mode("append").parquet(path)
@@ -131,17 +134,21 @@ def replayed_saves(t: Tables, cap: int = 20) -> DataFrame:
 def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: str | None = None) -> DataFrame:
     """Replay every run in time order with the cap; each run skips products saved before it.
 
-    Only the captures that a run saves are parsed. The replayed runs replace
-    their (category, run_id) partitions, so a replay can be repeated on the same
-    ``bronze_path`` after a failure and gives the same table.
+    Only the captures that a run saves are parsed, those of all runs in one pass. The runs are then
+    written one after another, so a replay that stops leaves the runs before that point. They replace
+    their (category, run_id) partitions, so a replay can be repeated on the same ``bronze_path`` and gives
+    the same table.
     """
     t = Tables(spark, root)
     path = bronze_path or scratch_path(spark, "bronze-history")
     saves = replayed_saves(t, cap)
     rows = _materialise(I.attach_fields(saves, I.capture_fields(saves, t.product_pages), extra=("run_id", "save_no", "run_seq")))
     existing = read_bronze(spark, path)
-    replayed = t.listing_pages.select("run_id").distinct()
-    write_runs(rows, path, None if existing is None else existing.join(replayed, "run_id", "left_semi"))
+    held = set() if existing is None else {tuple(row) for row in existing.select("category", "run_id").distinct().collect()}
+    new = {tuple(row) for row in rows.select("category", "run_id").distinct().collect()}
+    for (run,) in common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").select("run_id").collect():
+        B.write_partitions(rows.where(F.col("run_id") == run).select(*BRONZE_SCHEMA.names), path, ["category", "run_id"])
+        B.empty_partitions(spark, path, BRONZE_SCHEMA, [{"category": c, "run_id": r} for c, r in held - new if r == run])
     return read_bronze(spark, path).select(*SAVED, "save_no", "run_seq")
 
 
@@ -292,14 +299,18 @@ def overwrite_category(rows: DataFrame, silver_path: str, category: str) -> None
 
 
 def silver_overwrite(spark: SparkSession, root: str, category: str | None = None, silver_path: str | None = None) -> DataFrame:
+    """Fill a silver table with all ingested products, then replace one category by what the capped replay saves for it.
+
+    The table at ``silver_path`` holds whole products; the result lists their keys and runs.
+    """
     t = Tables(spark, root)
     k = category or common.first_category(t)
     path = silver_path or scratch_path(spark, "silver")
-    cols = ["category", "id", "run_id"]
-    ingested = ingested_saves(t).select(*cols)
+    ingested = ingested_products(t).select(*SAVED)
     ingested.write.mode("overwrite").partitionBy("category").parquet(path)
-    overwrite_category(replayed_saves(t).select(*cols), path, k)
-    return spark.read.schema("id string, run_id string, category string").parquet(path).select(*cols)
+    saves = replayed_saves(t).where(F.col("category") == k)
+    overwrite_category(I.saved_rows(saves, t.product_pages).select(*SAVED), path, k)
+    return spark.read.schema(ingested.schema).parquet(path).select("category", "id", "run_id")
 
 
 def orphan_assets(spark: SparkSession, root: str) -> DataFrame:

@@ -198,9 +198,30 @@ def test_history_replay_restarts_on_same_table(spark, root, tmp_path):
     assert first == again
 
 
+def test_stopped_replay_leaves_earlier_runs(spark, root, tmp_path, monkeypatch):
+    path, write = str(tmp_path / "stopped"), runs.B.write_partitions
+    whole = keyed(runs.history_replay(spark, root, cap=2), "run_seq", "id")
+
+    def stop_at_second_run(rows, *args):
+        if rows.where("run_seq = 2").count():
+            raise RuntimeError("stopped by the test")
+        write(rows, *args)
+
+    monkeypatch.setattr(runs.B, "write_partitions", stop_at_second_run)
+    with pytest.raises(RuntimeError):
+        runs.history_replay(spark, root, cap=2, bronze_path=path)
+    assert keyed(runs.read_bronze(spark, path), "run_seq", "id") == [row for row in whole if row[0] == 1]
+    monkeypatch.undo()
+    assert keyed(runs.history_replay(spark, root, cap=2, bronze_path=path), "run_seq", "id") == whole
+    assert runs.history_replay(spark, root, cap=0, bronze_path=path).count() == 0
+
+
 @pytest.mark.parametrize("category", ["jeans", "empty"])
 def test_silver_overwrite_replaces_one_category(spark, root, tmp_path, category):
-    out = runs.silver_overwrite(spark, root, category=category, silver_path=str(tmp_path / f"silver-{category}"))
+    path = str(tmp_path / f"silver-{category}")
+    out = runs.silver_overwrite(spark, root, category=category, silver_path=path)
+    stored = spark.read.parquet(path)
+    assert set(stored.columns) == set(runs.SAVED) and stored.where("title IS NULL OR facts IS NULL").count() == 0
     got = keyed(out, "category", "id", "run_id")
     hist = keyed(runs.history_replay(spark, root), "category", "id", "run_id")
     ingest = keyed(runs.incremental_batch(spark, root), "category", "id", "run_id")
