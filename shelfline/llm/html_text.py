@@ -46,9 +46,9 @@ LABELLED_BLOCKS = [
     (3, 0.0, 40, 0.1, 1, 1.0, 0, 0, 0), (6, 0.0, 3, 0.0, 5, 0.0, 0, 0, 0), (22, 0.6, 25, 0.8, 60, 0.0, 0, 0, 0),
 ]
 
-_HIDDEN = {"script", "style", "noscript", "template", "svg", "textarea", "title", "iframe", "select", "math", "object", "head"}
+_HIDDEN = {"script", "style", "noscript", "template", "svg", "textarea", "title", "iframe", "select", "object", "head"}
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
-_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark math mfrac mi mn mo mover mrow ms msqrt msub msubsup msup mtext munder q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEAD_TAGS = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 _SIDE_TAGS = set("nav footer aside menu dialog button".split())

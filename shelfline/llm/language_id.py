@@ -10,7 +10,6 @@ do not depend on the order of texts. The language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from shelfline.llm.tables import batch_of, rows_of
 
 ORDER = 3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PREDICTED = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -107,7 +105,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 for texts without letters."""
-        if not self.langs or text is None or not _LETTER.search(text):
+        if not self.langs or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())

@@ -129,7 +129,7 @@ PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><b
 <header><h1>The site</h1><a href=/>Home</a></header><nav><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></nav>
 <div class="cookie-notice"><p>We keep small files on your machine to remember what you have chosen, is that fine?</p></div>
 <article><header><h1>Head &amp; line</h1></header><p title=It's>First  <a href=a>linked</a>
- words &lt;here&gt;.<br><p>Short.<script>var a="</p>"</script></p><aside>See also this</aside><form>Mail <input> <button>Go</button></form><p>End.</p></article>
+ words &lt;here&gt;.<br><p>Short.<script>var a="</p>"</script></p><aside>See also this</aside><form>Mail <input> <button>Go</button></form><p>Let <math><mi>x</mi></math> be real.</p><p>End.</p></article>
 <section id=comments><p>What a great read, I really liked all the parts about the sea and the ships.</p></section>
 <footer>Made by us</footer></body></html>"""
 
@@ -140,7 +140,7 @@ def test_main_text_of_pages(spark):
     rows = [(1, "u", PAGE), (2, None, plain), *((10 + i, "u", page) for i, page in enumerate(odd))]
     pages = spark.createDataFrame([(*row, "own") for row in rows], "page_id long, url string, html string, text string")
     got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
-    assert got[1] == "Head & line\nFirst linked words <here>.\nShort.\nEnd."
+    assert got[1] == "Head & line\nFirst linked words <here>.\nShort.\nLet x be real.\nEnd."
     assert got[2].split("\n")[0] == "A head" and got[2].split("\n")[2] == "Short one." and "aside" not in got[2]
     assert [got[10 + i] for i in range(6)] == ["", "", "", got[13], "", ""] and got[17] == "&am"
     assert html_text.extract_text(pages.where("false")).count() == 0
