@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 
 import pyarrow as pa
@@ -27,38 +28,27 @@ RECORDS = T.StructType([
 ])
 
 
+_RECORDS_AT_ONCE = 1000
+
+
+def _file_records(name: str, text: str):
+    """(source_file, record_no, fields, header) of each record of one file, as they are read."""
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    header = next(records, None)
+    if header:
+        yield name, 0, header, header
+    for number, fields in enumerate(records, 1):
+        yield name, number, fields, header
+
+
 def _tokenise(batches):
+    """Records in short batches, so that a task holds few of them at a time, however long its files are."""
     csv.field_size_limit(sys.maxsize)  # a worker's default rejects fields over 131,072 characters
-    out_type = pa.schema([
-        ("source_file", pa.string()),
-        ("record_no", pa.int32()),
-        ("fields", pa.list_(pa.string())),
-        ("header", pa.list_(pa.string())),
-    ])
-    for batch in batches:
-        files = batch.column("file_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        names, nos, fields, headers = [], [], [], []
-        for name, text in zip(files, contents):
-            if not text:
-                continue
-            header = None
-            no = 0
-            for rec in csv.reader(io.StringIO(text, newline="")):
-                if not rec:
-                    continue
-                if header is None:
-                    header = rec
-                names.append(name)
-                nos.append(no)
-                fields.append(rec)
-                headers.append(header)
-                no += 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(nos, pa.int32()),
-             pa.array(fields, pa.list_(pa.string())), pa.array(headers, pa.list_(pa.string()))],
-            schema=out_type,
-        )
+    schema = pa.schema([("source_file", pa.string()), ("record_no", pa.int32()), ("fields", pa.list_(pa.string())), ("header", pa.list_(pa.string()))])
+    files = ((name.as_py(), text.as_py()) for batch in batches for name, text in zip(batch.column("file_name"), batch.column("content")))
+    records = (record for name, text in files if text for record in _file_records(name, text))
+    for rows in itertools.batched(records, _RECORDS_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(column, f.type) for column, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def category_of(file_name):

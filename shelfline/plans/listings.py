@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfline.functions import columns as C
 from shelfline.operators import links as L
 from shelfline.operators import pages as P
+from shelfline.operators import passes, sketches
 from shelfline.plans import common
 from shelfline.plans.common import Tables
+from shelfline.session import scratch_path
 
 LINK_COLUMNS = ["snapshot_id", "run_id", "category", "page_no", "link_pos", "href"]
 
@@ -142,10 +144,21 @@ def missing_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_ids(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct linked product ids per category (relative error ``rsd``)."""
-    links = L.with_url(L.product_links(L.listing_links(_captures(spark, root))))
-    return links.groupBy("category").agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
+def approx_distinct_ids(spark: SparkSession, root: str, sketch_path: str | None = None) -> DataFrame:
+    """Estimated number of distinct products linked per category, within 2 % in all but very rare cases.
+
+    Each day of arrival has its own HyperLogLog sketch for each category, and the estimate merges them.
+    With a lasting ``sketch_path``, only pages that arrived since the last call are parsed.
+    """
+
+    def linked_ids(pages: DataFrame) -> DataFrame:
+        parsed = passes.listing_pass(pages.select("day", "category", "html"))
+        return L.with_url(L.product_links(parsed.select("day", "category", F.explode("hrefs").alias("href"))))
+
+    pages = Tables(spark, root).listing_pages
+    path = sketch_path or scratch_path(spark, "linked-ids")
+    daily = sketches.daily_sketches(pages, path, ["category"], linked_ids, F.hll_sketch_agg("id", 14))
+    return daily.groupBy("category").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_ids"))
 
 
 def capture_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +183,8 @@ def capture_gaps(spark: SparkSession, root: str) -> DataFrame:
     per = kept.groupBy("run_id", "category").agg(
         F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page"), F.collect_set("page_no").alias("_pages")
     )
-    missing = F.array_except(F.sequence(F.lit(1), F.col("last_page")), F.col("_pages"))
+    expected = F.when(F.col("last_page") >= 1, F.sequence(F.lit(1), F.col("last_page"))).otherwise(F.array())
+    missing = F.array_except(expected, F.col("_pages"))
     return per.select(
         "run_id", "category", "first_page", "last_page",
         F.size("_pages").alias("pages_kept"), F.array_sort(missing).alias("missing_pages"),

@@ -395,26 +395,26 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return per_cat.unionByName(per_run)
 
 
-def spread_facts(rows: DataFrame) -> DataFrame:
-    """Each fact key of ``rows.facts`` as its own column, after the other columns.
+def spread_facts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Facts as columns: each of ``keys`` in a column of its own, and all facts in the VARIANT column ``facts``.
 
-    Only the distinct keys reach the driver, which needs them as column names. A key equal to
-    another column's name is prefixed with 'fact_' until it differs from all.
+    A VARIANT gives any key as a column when it is asked for (``facts:origin``), so rows may hold any
+    number of distinct keys and none has to be known before. A key equal to another column's name is
+    prefixed with 'fact_' until it differs from all.
     """
-    keys = [r[0] for r in rows.select(F.explode(F.map_keys("facts")).alias("k")).distinct().orderBy("k").collect()]
-    base = [c for c in rows.columns if c != "facts"]
-    taken = {c.lower() for c in [*base, *(k for k in keys if k not in base)]}
-    cols = [F.col(c) for c in base]
-    seen = {c.lower() for c in base}
-    for k in keys:
-        name = k
-        while name.lower() in seen or name != k and name.lower() in taken:
+    names: list[str] = []
+    for key in keys:
+        name = key
+        while name.lower() in {other.lower() for other in [*rows.columns, *names, *(k for k in keys if name != key)]}:
             name = f"fact_{name}"
-        seen.add(name.lower())
-        cols.append(F.try_element_at(F.col("facts"), F.lit(k)).alias(name))
-    return rows.select(*cols)
+        names.append(name)
+    return rows.select(
+        *(c for c in rows.columns if c != "facts"),
+        *(F.try_element_at("facts", F.lit(key)).alias(name) for key, name in zip(keys, names)),
+        F.to_variant_object("facts").alias("facts"),
+    )
 
 
-def facts_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Saved products of the capped replay with every fact key spread into its own column."""
-    return spread_facts(history_replay(spark, root))
+def facts_wide(spark: SparkSession, root: str, keys: str = "fabric_type,care_instructions,origin,closure_type") -> DataFrame:
+    """Saved products of the capped replay with the fact keys that ``keys`` lists as columns, and all facts as a VARIANT."""
+    return spread_facts(history_replay(spark, root), [key for key in keys.split(",") if key])

@@ -88,3 +88,18 @@ def test_promotion_empties_categories_without_records(spark, tmp_path):
         root = write_tables(spark, str(tmp_path / name), bronze_files=[("jeans_bronze.csv", header + "j,u,J,,,,\r\n"), ("tees_bronze.csv", tees)])
         found = {r["category"] for r in legacy.promote_bronze(spark, root, silver).collect()}
     assert found == {"jeans"}
+
+
+def test_long_files_are_read_in_short_batches():
+    import pyarrow as pa
+
+    from shelfline.operators import bronze
+
+    text = "id,url\r\n" + "a,b\r\n" * 5000
+    files = pa.RecordBatch.from_pydict({"file_name": ["one", "none", "two"], "content": [text, None, text]})
+    sizes, last = [], None
+    for batch in bronze._tokenise([files]):
+        sizes.append(batch.num_rows)
+        last = batch.to_pylist()[-1]
+    assert sum(sizes) == 10_002 and max(sizes) == 1000
+    assert last == {"source_file": "two", "record_no": 5000, "fields": ["a", "b"], "header": ["id", "url"]}

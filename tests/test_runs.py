@@ -170,6 +170,7 @@ def test_capture_gaps(spark, tmp_path):
         (1, "r1", "jeans", 1, ts(1, 1), ts(1, 1), listing_html([href(1)])),
         (2, "r1", "jeans", 3, ts(1, 2), ts(1, 2), listing_html([href(2)])),
         (3, "r1", "tees", 1, ts(1, 3), ts(1, 3), listing_html([href(3)])),
+        (4, "r1", "hats", 0, ts(1, 3), ts(1, 3), listing_html([href(3)])),
     ]
     root = write_tables(spark, str(tmp_path / "g"), listing_pages=listing, category_nodes=[("jeans", "n", 1)])
     got = [(r["run_id"], r["category"], r["missing_pages"]) for r in listings.capture_gaps(spark, root).collect()]
@@ -177,18 +178,22 @@ def test_capture_gaps(spark, tmp_path):
 
 
 def test_spread_facts(spark):
-    rows = spark.createDataFrame(
-        [("a", {"id": "x", "origin": "USA"}), ("b", {}), ("c", {"no._of_pockets": "2"})],
-        "id string, facts map<string,string>",
-    )
-    wide = runs.spread_facts(rows)
-    assert wide.columns == ["id", "fact_id", "no._of_pockets", "origin"]
-    got = {r["id"]: tuple(r) for r in wide.collect()}
-    assert got["a"] == ("a", "x", None, "USA") and got["b"] == ("b", None, None, None)
-    both = spark.createDataFrame([("a", {"id": "1", "fact_id": "2"})], rows.schema)
-    wide = runs.spread_facts(both)
-    assert wide.columns == ["id", "fact_id", "fact_fact_id"]
-    assert wide.select("fact_id", "fact_fact_id").first() == ("2", "1")
+    schema = "id string, facts map<string,string>"
+    rows = spark.createDataFrame([("a", {"id": "x", "origin": "USA"}), ("b", {}), ("c", {"no._of_pockets": "2"})], schema)
+    wide = runs.spread_facts(rows, ["id", "no._of_pockets"])
+    assert wide.columns == ["id", "fact_id", "no._of_pockets", "facts"]
+    got = {r["id"]: tuple(r)[1:3] + (r["facts"].toPython(),) for r in wide.collect()}
+    assert got == {"a": ("x", None, {"id": "x", "origin": "USA"}), "b": (None, None, {}), "c": (None, "2", {"no._of_pockets": "2"})}
+    both = runs.spread_facts(spark.createDataFrame([("a", {"id": "1", "fact_id": "2"})], schema), ["id", "fact_id"])
+    assert sorted(both.columns) == ["fact_fact_id", "fact_id", "facts", "id"]
+    assert both.select("fact_id", "fact_fact_id").first() == ("2", "1")
+
+
+def test_ten_thousand_fact_keys(spark):
+    rows = spark.range(100).selectExpr("id", "map_from_entries(transform(sequence(0, 99), i -> (concat('key ', id * 100 + i), string(i)))) AS facts")
+    wide = runs.spread_facts(rows, ["key 205"])
+    assert wide.where("`key 205` = '5'").count() == 1
+    assert wide.selectExpr("sum(variant_get(facts, '$[\"key 9999\"]', 'int'))").first()[0] == 99
 
 
 def test_history_replay_restarts_on_same_table(spark, root, tmp_path):
@@ -294,3 +299,18 @@ def test_rerun_with_lower_cap_leaves_no_old_rows(spark, root, tmp_path):
     assert runs.new_products_run(spark, root, bronze_path=path).count() > 1
     assert runs.new_products_run(spark, root, cap=0, bronze_path=path).count() == 0
     assert runs.new_products_run(spark, root, bronze_path=path).count() > 1
+
+
+def test_sketches_read_only_new_days(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    listing = lambda number, day, hrefs: (number, "r1", "jeans", number, ts(day), ts(day, 12), listing_html(hrefs))
+    first, second, third = (listing(n, n, [href(i) for i in range(30 * n, 30 * n + 40)]) for n in (1, 2, 3))
+    changed = listing(1, 1, [href(i) for i in range(500, 900)])  # would show if the first day were read again
+    path = str(tmp_path / "sketches")
+    counts = []
+    for name, rows in {"a": [first, second], "b": [changed, second, third]}.items():
+        root = write_tables(spark, str(tmp_path / name), listing_pages=rows)
+        counts += [r.approx_ids for r in listings.approx_distinct_ids(spark, root, sketch_path=path).collect()]
+    assert counts == [70, 100]
+    assert spark.read.parquet(path).agg(F.count_distinct("day")).first()[0] == 3
