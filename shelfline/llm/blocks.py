@@ -8,9 +8,10 @@ frequent key is asked for once a block, so no key is hot.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,19 @@ MESSAGE = "block int, bucket int, payload binary"
 MESSAGE_SCHEMA = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("payload", pa.binary())])
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are dealt to blocks in compressed form, since they make up most of what is shuffled."""
+    pack = zstandard.ZstdCompressor(3).compress
+    for batch in batches:
+        packed = pa.array([pack(text.encode()) for text in batch.column(2).to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed], names=["block", "doc_id", "text"])
+
+
+def _texts_of(texts: pa.Table) -> list[str]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(text).decode() for text in texts["text"].to_pylist()]
+
+
 def look_up(
     docs: DataFrame,
     ask: Callable[[list[str], int], list[bytes]],
@@ -34,17 +48,18 @@ def look_up(
     the size of the input. Null texts count as empty.
     """
     size = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocked = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(size)).cast("int").alias("block"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    blocked = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(size)).cast("int").alias("block"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    blocked = blocked.mapInArrow(_compress, "block int, doc_id long, text binary")
 
     def requests(texts: pa.Table) -> pa.Table:
-        packed = ask(texts["text"].to_pylist(), size)
+        packed = ask(_texts_of(texts), size)
         return pa.table([texts["block"][:1].take(pa.array([0] * size)), pa.array(range(size), pa.int32()), pa.array(packed, pa.binary())], schema=MESSAGE_SCHEMA)
 
     def answers(asked: pa.Table) -> pa.Table:
         return pa.table([asked["block"], asked["bucket"], pa.array(answer(asked["payload"].to_pylist()), pa.binary())], schema=MESSAGE_SCHEMA)
 
     def rows(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        return combine(texts["doc_id"].to_pylist(), texts["text"].to_pylist(), answered.sort_by("bucket")["payload"].to_pylist())
+        return combine(texts["doc_id"].to_pylist(), _texts_of(texts), answered.sort_by("bucket")["payload"].to_pylist())
 
     asked = blocked.groupBy("block").applyInArrow(requests, MESSAGE)
     return blocked.groupBy("block").cogroup(asked.groupBy("bucket").applyInArrow(answers, MESSAGE).groupBy("block")).applyInArrow(rows, schema)
