@@ -14,14 +14,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shelfline.plans import captures, folders, legacy, listings, runs
+from shelfline.plans import captures, catalog, folders, legacy, listings, runs
 from shelfline.session import build_session
 from shelfline.streaming import jobs as streaming
 
 
 def job_table() -> dict:
     table = {}
-    for module in (captures, listings, runs, legacy, folders, streaming):
+    for module in (captures, catalog, listings, runs, legacy, folders, streaming):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
