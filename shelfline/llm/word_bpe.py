@@ -1,25 +1,26 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 For tokenizers that drop white space, a text's ids are the ids of its words one after the other. So
-each distinct word of the corpus is encoded once, and its ids are joined back to every place where
-the word stands.
+each distinct word of the corpus is encoded once, its ids are joined to their pieces, and both are
+joined back to every place where the word stands. The commonest words make up most of a corpus: their
+part of the table has a fixed size and goes to all tasks, while all other words are joined by shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
-from zlib import crc32
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfline.llm.blocks import look_up
+from shelfline.llm.tables import batch_of, rows_of
 from shelfline.llm.tokenizer_files import default_path, load_tokenizer
 
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
-_AT_ONCE = 20_000
+_PACKED = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("packed", pa.binary())])
 
 
 @cache
@@ -30,60 +31,75 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-@cache
-def _pieces(path: str) -> dict[str, str]:
-    """The piece of each id, by the id's decimal text."""
-    return {str(number): piece for piece, number in _tokenizer(path).get_vocab(with_added_tokens=True).items()}
+def _words(text: str):
+    """The words of a text. They end at ASCII white space; the tokenizer splits them further."""
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+
+
+def common_words(docs: DataFrame, most: int) -> DataFrame:
+    """About the ``most`` commonest words of all texts, found with a sketch of bounded size."""
+    words = docs.select(F.explode(_words("text")).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {most}, {4 * most})").alias("top"))
+    return top.select(F.explode("top.item").alias("word"))
+
 
+def encode_words(words: DataFrame, path: str) -> DataFrame:
+    """Each row of ``words`` (word, distinct) with its ids and their pieces, both joined by one space."""
 
-def _words_by_bucket(texts: list[str], buckets: int) -> list[list[bytes]]:
-    """The block's distinct words, ascending. Words end at ASCII white space; the tokenizer splits them further."""
-    by_bucket: list[list[bytes]] = [[] for _ in range(buckets)]
-    for word in sorted(set(chain.from_iterable(text.encode().split() for text in texts))):
-        by_bucket[crc32(word) % buckets].append(word)
-    return by_bucket
+    @F.pandas_udf("array<int>")
+    def ids_of(batch):
+        coded = _tokenizer(path).encode_batch_fast(batch.tolist(), add_special_tokens=False)
+        return batch.map(dict(zip(batch, (c.ids for c in coded))))
 
+    vocabulary = _tokenizer(path).get_vocab(with_added_tokens=True)
+    pieces = words.sparkSession.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
+    tokens = words.select("word", F.posexplode_outer(ids_of("word")).alias("at", "id")).join(F.broadcast(pieces), "id", "left")
+    in_order = tokens.groupBy("word").agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("at", "id", "piece")))).alias("tokens"))
+    return in_order.select("word", F.array_join(F.col("tokens.id").cast("array<string>"), " ").alias("ids"), F.array_join("tokens.piece", " ").alias("pieces"))
 
-def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts cross the network in compressed form, since they make up most of what is shuffled."""
+    pack = zstandard.ZstdCompressor(3).compress
+    for batch in batches:
+        yield batch_of(((part, doc, pack(text.encode())) for part, doc, text in rows_of(batch)), _PACKED)
+
+
+def encode(docs: DataFrame, tokenizer: str | None = None, most_common: int = 100_000) -> DataFrame:
     """Encode and decode every row of ``docs`` (doc_id, text): doc_id, n_tokens, ids, decoded.
 
     ``ids`` are decimal numbers joined by one space. ``tokenizer`` is the path of a file of the
     tokenizers library that drops white space and has no decoder, present on every machine; by default
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. No special tokens are added; their
     strings in a text become their ids, and decoding keeps them. Null and empty texts have no ids.
-    Repeated rows are kept, and other columns of ``docs`` are ignored.
+    Repeated rows are kept, and other columns of ``docs`` are ignored. ``most_common`` bounds the words
+    that are sent to all tasks; it has no effect on the result.
     """
     path = tokenizer or default_path("word_bpe_49k.json")
-
-    def ask(texts: list[str], buckets: int) -> list[bytes]:
-        pack = zstandard.ZstdCompressor(3).compress
-        return [pack(b" ".join(words)) for words in _words_by_bucket(texts, buckets)]
-
-    def answer(requests: list[bytes]) -> list[bytes]:
-        unpack, pack = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor(3).compress
-        asked = [unpack(request).split() for request in requests]
-        distinct = list(set(chain.from_iterable(asked)))
-        ids: dict[bytes, bytes] = {}
-        for at in range(0, len(distinct), _AT_ONCE):
-            words = distinct[at : at + _AT_ONCE]
-            coded = _tokenizer(path).encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-            ids.update((word, " ".join(map(str, c.ids)).encode()) for word, c in zip(words, coded))
-        return [pack(b"\n".join(map(ids.__getitem__, words))) for words in asked]
-
-    def combine(doc_ids: list[int], texts: list[str], answers: list[bytes]) -> pa.Table:
-        unpack, piece = zstandard.ZstdDecompressor().decompress, _pieces(path)
-        ids: dict[bytes, str] = {}
-        decoded: dict[bytes, str] = {}
-        for words, packed in zip(_words_by_bucket(texts, len(answers)), answers):
-            for word, numbers in zip(words, unpack(packed).decode().split("\n")):
-                own = numbers.split()
-                ids[word] = "".join(f" {number}" for number in own)
-                decoded[word] = "".join(f" {piece[number]}" for number in own)
-        rows = []
-        for doc, text in zip(doc_ids, texts):
-            words = text.encode().split()
-            numbers = "".join(map(ids.__getitem__, words))
-            rows.append((doc, numbers.count(" "), numbers[1:], "".join(map(decoded.__getitem__, words))[1:]))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _ENCODED)], schema=_ENCODED) if rows else _ENCODED.empty_table()
-
-    return look_up(docs, ask, answer, combine, "doc_id long, n_tokens long, ids string, decoded string")
+    # Documents that fall into one part share a table of words, so equal hashes do no harm.
+    texts = docs.select(F.hash("doc_id", "text").alias("part"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    common = encode_words(common_words(texts, most_common), path).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast({word.encode(): (ids.encode(), pieces.encode()) for word, ids, pieces in rows_of(common)})
+
+    known = docs.sparkSession.createDataFrame(common.select(["word"]))
+    rare = texts.select("part", F.explode(F.array_distinct(_words("text"))).alias("word")).join(F.broadcast(known), "word", "left_anti")
+    entries = (
+        rare.join(encode_words(rare.select("word").distinct(), path), "word")
+        .groupBy("part")
+        .agg(F.array_join(F.collect_list(F.concat_ws("\t", "word", "ids", "pieces")), "\n").alias("entries"))
+    )
+
+    def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everywhere, unpack = shared.value, zstandard.ZstdDecompressor().decompress
+
+        def encoded(doc: int | None, packed: bytes, entries: str | None) -> tuple:
+            own = {word: (ids, pieces) for word, ids, pieces in (entry.split(b"\t") for entry in (entries or "").encode().split(b"\n") if entry)}
+            found = [own[word] if word in own else everywhere[word] for word in unpack(packed).split()]
+            ids = b" ".join(ids for ids, _ in found if ids)
+            return doc, ids.count(b" ") + 1 if ids else 0, ids.decode(), b" ".join(pieces for ids, pieces in found if ids).decode()
+
+        for batch in batches:
+            yield batch_of((encoded(*row) for row in rows_of(batch)), _ENCODED)
+
+    packed = texts.mapInArrow(_pack, "part int, doc_id long, packed binary")
+    return packed.join(entries, "part", "left").select("doc_id", "packed", "entries").mapInArrow(put_back, "doc_id long, n_tokens long, ids string, decoded string")
