@@ -1,9 +1,9 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 For tokenizers that drop white space, a text's ids are the ids of its words one after the other. So
-each distinct word of the corpus is encoded once, its ids are joined to their pieces, and both are
-joined back to every place where the word stands. The commonest words make up most of a corpus: their
-part of the table has a fixed size and goes to all tasks, while all other words are joined by shuffles.
+each distinct word of the corpus is encoded once, and its ids are joined back by position to the texts
+that hold it. The commonest words make up most of a corpus: their table has a fixed size and goes to all
+tasks, as does the table of pieces. All other words are brought together, encoded and joined by shuffles.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from functools import cache
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import batch_of, rows_of
+from shelfline.llm.tables import batch_of, document_number, rows_of
 from shelfline.llm.tokenizer_files import default_path, load_tokenizer
 
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
-_PACKED = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("packed", pa.binary())])
+_PACKED = pa.schema([("number", pa.int64()), ("digest", pa.int32()), ("doc_id", pa.int64()), ("packed", pa.binary())])
 
 
 @cache
@@ -31,7 +31,7 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def _words(text: str):
+def _words(text: str) -> Column:
     """The words of a text. They end at ASCII white space; the tokenizer splits them further."""
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
@@ -39,30 +39,30 @@ def _words(text: str):
 def common_words(docs: DataFrame, most: int) -> DataFrame:
     """About the ``most`` commonest words of all texts, found with a sketch of bounded size."""
     words = docs.select(F.explode(_words("text")).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {most}, {4 * most})").alias("top"))
+    top = words.agg(F.expr(f"approx_top_k(word, {most}, {2 * most})").alias("top"))
     return top.select(F.explode("top.item").alias("word"))
 
 
-def encode_words(words: DataFrame, path: str) -> DataFrame:
-    """Each row of ``words`` (word, distinct) with its ids and their pieces, both joined by one space."""
+def with_ids(words: DataFrame, path: str) -> DataFrame:
+    """``words`` with the ids of the column ``word``, joined by one space.
 
-    @F.pandas_udf("array<int>")
-    def ids_of(batch):
-        coded = _tokenizer(path).encode_batch_fast(batch.tolist(), add_special_tokens=False)
-        return batch.map(dict(zip(batch, (c.ids for c in coded))))
+    Equal words are brought together first, so that each is encoded once for a whole batch of its rows.
+    """
+
+    @F.pandas_udf("string")
+    def encoded(batch):
+        distinct = batch.unique().tolist()
+        coded = _tokenizer(path).encode_batch_fast(distinct, add_special_tokens=False)
+        return batch.map({word: " ".join(map(str, c.ids)) for word, c in zip(distinct, coded)})
 
-    vocabulary = _tokenizer(path).get_vocab(with_added_tokens=True)
-    pieces = words.sparkSession.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
-    tokens = words.select("word", F.posexplode_outer(ids_of("word")).alias("at", "id")).join(F.broadcast(pieces), "id", "left")
-    in_order = tokens.groupBy("word").agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("at", "id", "piece")))).alias("tokens"))
-    return in_order.select("word", F.array_join(F.col("tokens.id").cast("array<string>"), " ").alias("ids"), F.array_join("tokens.piece", " ").alias("pieces"))
+    return words.repartition("word").sortWithinPartitions("word").withColumn("ids", encoded("word"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts cross the network in compressed form, since they make up most of what is shuffled."""
     pack = zstandard.ZstdCompressor(3).compress
     for batch in batches:
-        yield batch_of(((part, doc, pack(text.encode())) for part, doc, text in rows_of(batch)), _PACKED)
+        yield batch_of(((*key, pack(text.encode())) for *key, text in rows_of(batch)), _PACKED)
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, most_common: int = 100_000) -> DataFrame:
@@ -76,30 +76,30 @@ def encode(docs: DataFrame, tokenizer: str | None = None, most_common: int = 100
     that are sent to all tasks; it has no effect on the result.
     """
     path = tokenizer or default_path("word_bpe_49k.json")
-    # Documents that fall into one part share a table of words, so equal hashes do no harm.
-    texts = docs.select(F.hash("doc_id", "text").alias("part"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    common = encode_words(common_words(texts, most_common), path).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast({word.encode(): (ids.encode(), pieces.encode()) for word, ids, pieces in rows_of(common)})
-
-    known = docs.sparkSession.createDataFrame(common.select(["word"]))
-    rare = texts.select("part", F.explode(F.array_distinct(_words("text"))).alias("word")).join(F.broadcast(known), "word", "left_anti")
-    entries = (
-        rare.join(encode_words(rare.select("word").distinct(), path), "word")
-        .groupBy("part")
-        .agg(F.array_join(F.collect_list(F.concat_ws("\t", "word", "ids", "pieces")), "\n").alias("entries"))
-    )
+    spark = docs.sparkSession
+    texts = docs.select(document_number().alias("number"), F.hash("text").alias("digest"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    common = with_ids(common_words(texts, most_common), path).toArrow()
+    everywhere = spark.sparkContext.broadcast({word.encode(): ids.encode() for word, ids in rows_of(common)})
+    pieces = spark.sparkContext.broadcast({str(number).encode(): piece.encode() for piece, number in _tokenizer(path).get_vocab(with_added_tokens=True).items()})
+
+    # A word's position is its place among the distinct words of its text, in the order of their first use.
+    places = texts.select("number", "digest", F.posexplode(F.array_distinct(_words("text"))).alias("at", "word"))
+    rare = places.join(F.broadcast(spark.createDataFrame(common.select(["word"]))), "word", "left_anti")
+    answers = with_ids(rare, path).groupBy("number", "digest").agg(F.collect_list("at").alias("places"), F.collect_list("ids").alias("ids"))
 
     def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everywhere, unpack = shared.value, zstandard.ZstdDecompressor().decompress
+        unpack = zstandard.ZstdDecompressor().decompress
 
-        def encoded(doc: int | None, packed: bytes, entries: str | None) -> tuple:
-            own = {word: (ids, pieces) for word, ids, pieces in (entry.split(b"\t") for entry in (entries or "").encode().split(b"\n") if entry)}
-            found = [own[word] if word in own else everywhere[word] for word in unpack(packed).split()]
-            ids = b" ".join(ids for ids, _ in found if ids)
-            return doc, ids.count(b" ") + 1 if ids else 0, ids.decode(), b" ".join(pieces for ids, pieces in found if ids).decode()
+        def encoded(doc: int | None, packed: bytes, places: list[int] | None, ids: list[str] | None) -> tuple:
+            words = unpack(packed).split()
+            distinct = list(dict.fromkeys(words))
+            own = {distinct[at]: numbers.encode() for at, numbers in zip(places or [], ids or [])}
+            numbers = b" ".join(own[word] if word in own else everywhere.value[word] for word in words).split()
+            return doc, len(numbers), b" ".join(numbers).decode(), b" ".join(map(pieces.value.__getitem__, numbers)).decode()
 
         for batch in batches:
             yield batch_of((encoded(*row) for row in rows_of(batch)), _ENCODED)
 
-    packed = texts.mapInArrow(_pack, "part int, doc_id long, packed binary")
-    return packed.join(entries, "part", "left").select("doc_id", "packed", "entries").mapInArrow(put_back, "doc_id long, n_tokens long, ids string, decoded string")
+    packed = texts.mapInArrow(_pack, "number long, digest int, doc_id long, packed binary")
+    joined = packed.join(answers, ["number", "digest"], "left").select("doc_id", "packed", "places", "ids")
+    return joined.mapInArrow(put_back, "doc_id long, n_tokens long, ids string, decoded string")
