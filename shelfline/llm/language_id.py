@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,21 +65,32 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class ContextTrees:
-    """Frozen context statistics of all languages, as sorted arrays of code lengths in bits."""
+    """Frozen context statistics of all languages, as sorted arrays of code lengths in bits.
 
-    def __init__(self, langs: list[str], lang: np.ndarray, gram: np.ndarray, count: np.ndarray):
+    ``grams`` (lang, k, key, n) holds bytes behind their k bytes of context, ``contexts`` (lang, k, key,
+    n, kinds) how often each context occurs and with how many different successors.
+    """
+
+    def __init__(self, langs: list[str], grams: pa.Table, contexts: pa.Table):
         self.langs, self.levels = langs, []
         for k in range(ORDER + 1):
-            keys, at = np.unique(gram & self._mask(k), return_inverse=True)
-            seen = np.bincount(at * len(langs) + lang, count, len(keys) * len(langs)).reshape(len(keys), len(langs))
-            contexts, of = np.unique(keys >> np.uint32(8), return_inverse=True)
-            total, kinds = np.zeros((2, len(contexts), len(langs)))
-            np.add.at(total, of, seen)
-            np.add.at(kinds, of, seen > 0)
+            keys, seen = self._by_key(grams, k, "n")
+            known, total, kinds = self._by_key(contexts, k, "n", "kinds")
+            of = np.searchsorted(known, keys >> np.uint32(8))
             escape = np.log2((total + kinds) / np.maximum(kinds, 1), where=total > 0, out=np.zeros_like(total))
             bits = escape[of] + self._bits(keys, k - 1)
             np.log2((total + kinds)[of] / np.maximum(seen, 1), where=seen > 0, out=bits)
-            self.levels.append((keys, bits, contexts, escape))
+            self.levels.append((keys, bits, known, escape))
+
+    def _by_key(self, table: pa.Table, k: int, *columns: str) -> list[np.ndarray]:
+        """The sorted keys of one level, and each column with a row per key and a column per language."""
+        rows = table.filter(pc.equal(table["k"], k))
+        keys, at = np.unique(rows["key"].to_numpy().astype(np.uint32), return_inverse=True)
+        lang = pc.index_in(rows["lang"], pa.array(self.langs, pa.string())).to_numpy()
+        values = np.zeros((len(columns), len(keys), len(self.langs)))
+        for filled, column in zip(values, columns):
+            filled[at, lang] = rows[column].to_numpy()
+        return [keys, *values]
 
     @staticmethod
     def _mask(k: int) -> np.uint32:
@@ -115,24 +127,25 @@ class ContextTrees:
 def train(docs: DataFrame, finest: int = 250_000) -> ContextTrees:
     """Count byte contexts per language over all rows of ``docs`` (text, lang) that have both.
 
-    A tree keeps the grams that make up at least one in ``finest`` bytes of its language, so it
-    holds at most ``finest`` entries whatever the size of the corpus. Without rows the trees know
-    no language.
+    Occurrences and successors of contexts are counted over all of their bytes. Of these, a tree keeps
+    the grams and contexts that make up at least one in ``finest`` bytes of their language, so each
+    level holds at most ``finest`` of either whatever the size of the corpus; a rarer gram is coded
+    as one that its context has not seen. Without rows the trees know no language.
     """
-    grams = (
+    counted = (
         docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
         .select("lang", "text")
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .checkpoint()
     )
-    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = grams.join(F.broadcast(totals), "lang").where(F.col("n") * finest >= F.col("total")).drop("total").toArrow()
-    langs = sorted(set(kept["lang"].to_pylist()))
-    number = {name: i for i, name in enumerate(langs)}
-    lang = np.array([number[name] for name in kept["lang"].to_pylist()], np.int64)
-    return ContextTrees(langs, lang, kept["gram"].to_numpy().astype(np.uint32), kept["n"].to_numpy())
+    levels = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")) for k in range(ORDER + 1))))
+    grams = counted.select("lang", "n", levels.alias("level")).groupBy("lang", "level.k", "level.key").agg(F.sum("n").alias("n")).checkpoint()
+    contexts = grams.groupBy("lang", "k", F.shiftright("key", 8).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    totals = grams.where("k = 0").groupBy("lang").agg(F.sum("n").alias("total"))
+    often = lambda rows: rows.join(totals, "lang").where(F.col("n") * finest >= F.col("total")).drop("total").toArrow()
+    kept = often(grams)
+    return ContextTrees(sorted(set(kept["lang"].to_pylist())), kept, often(contexts))
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
