@@ -14,9 +14,15 @@ from shelfline.llm.tables import document_number, read_corpus_table
 from shelfline.session import prepare, scratch_path
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return max(docs.columns, key=len) + "_"
+
+
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document number is a doc_id of ``kept``."""
-    return docs.withColumn("_number", document_number()).join(kept.select(F.col("doc_id").alias("_number")), "_number", "left_semi").select(*docs.columns)
+    number = _new_name(docs)
+    return docs.withColumn(number, document_number()).join(kept.select(F.col("doc_id").alias(number)), number, "left_semi").select(*docs.columns)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -41,7 +47,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and one row of each document."""
     prepare(spark)
     kept = near_duplicates.near_duplicates(_numbered(docs)).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
-    repeated = _keep(docs, kept.where("rows > 1")).withColumn("_number", document_number()).dropDuplicates(["_number"])
+    number = _new_name(docs)
+    repeated = _keep(docs, kept.where("rows > 1")).withColumn(number, document_number()).dropDuplicates([number])
     return _keep(docs, kept.where("rows = 1")).union(repeated.select(*docs.columns))
 
 
