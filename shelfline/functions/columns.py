@@ -52,6 +52,18 @@ def price_value(whole: Column, fraction: Column, symbol: Column) -> Column:
     return F.concat(whole, F.coalesce(fraction, F.lit("")), F.lit(" "), symbol)
 
 
+def price_amount(price: Column) -> Column:
+    """The price before its last space as a decimal, thousands separators removed; null if it isn't a plain number."""
+    text = F.regexp_replace(F.regexp_extract(price, r"(?s)^(.*) [^ ]*\z", 1), ",", "")
+    plain = price.contains(" ") & text.rlike(r"^[0-9]+(\.[0-9]{0,2})?\z")
+    return F.when(plain, text.try_cast("decimal(12,2)")).cast("decimal(12,2)")
+
+
+def price_currency(price: Column) -> Column:
+    """What follows the price's last space; null without one."""
+    return F.when(price.contains(" "), F.regexp_extract(price, r"(?s) ([^ ]*)\z", 1))
+
+
 def rating_value(rating_raw: Column) -> Column:
     tok = first_token(rating_raw)
     return F.when(rating_raw.isNull() | (tok == ""), F.lit("N/A")).otherwise(tok)

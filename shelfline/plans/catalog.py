@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import columns as C
@@ -11,6 +11,7 @@ from shelfline.operators import classifier, history
 from shelfline.operators import ingest as I
 from shelfline.operators import links as L
 from shelfline.operators import pages as P
+from shelfline.operators import prices
 from shelfline.plans import common
 from shelfline.plans.common import Tables
 
@@ -116,8 +117,6 @@ def shelf_share(spark: SparkSession, root: str) -> DataFrame:
 
     Each product counts once, at its first link. Products without a usable capture form one group with a null brand.
     """
-    from pyspark.sql import Window
-
     t = Tables(spark, root)
     k = ["run_id", "category"]
     first = L.used_page_links(common.cutoff(t)).groupBy(*k, "url").agg(F.min(F.struct("page_no", "link_pos")).alias("place"))
@@ -126,3 +125,66 @@ def shelf_share(spark: SparkSession, root: str) -> DataFrame:
     brands = latest.join(I.capture_fields(latest, t.product_pages), "snapshot_id").select("url", "brand")
     shares = placed.join(brands, "url", "left").groupBy(*k, "brand").agg(F.count("*").alias("products"), F.min("position").alias("best_position"))
     return shares.select(*k, "brand", "products", (F.col("products") / F.sum("products").over(Window.partitionBy(*k))).alias("share"), "best_position")
+
+
+def shelf_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Which products entered, left or moved in each category's search results since the run before.
+
+    Products are told apart by their code, as one product appears under several URLs. Where a run shows
+    fewer products than the position of the one it lacks, paging may have stopped before it: unknown.
+    """
+    t = Tables(spark, root)
+    k = ["run_id", "category"]
+    links = L.used_page_links(common.cutoff(t)).select(*k, C.dp_code(F.col("url")).alias("code"), "page_no", "link_pos").where("code IS NOT NULL")
+    first = links.groupBy(*k, "code").agg(F.min(F.struct("page_no", "link_pos")).alias("place"))
+    placed = I.materialise(first.select(*k, "code", F.row_number().over(Window.partitionBy(*k).orderBy("place")).alias("position")))
+
+    starts = t.listing_pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
+    in_order = Window.partitionBy("category").orderBy("run_start", "run_id")
+    before = lambda column: F.lag(column).over(in_order).alias(f"previous_{column}")
+    runs = placed.groupBy(*k).agg(F.count("*").alias("size")).join(starts, "run_id").select(*k, "size", before("run_id"), before("size")).where("previous_run_id IS NOT NULL")
+
+    # A run's products stand twice: under the run itself and under the one that is compared with it.
+    nothing = F.lit(None).cast("int")
+    now = placed.join(runs.select(*k), k, "left_semi").select(*k, "code", "position", nothing.alias("previous_position"))
+    earlier = placed.withColumnRenamed("run_id", "previous_run_id").join(runs.select(*k, "previous_run_id"), ["previous_run_id", "category"])
+    both = now.union(earlier.select(*k, "code", nothing, "position")).groupBy(*k, "code").agg(F.max("position").alias("position"), F.max("previous_position").alias("previous_position"))
+    change = (
+        F.when(F.col("previous_position").isNull(), F.when(F.col("previous_size") < F.col("position"), "unknown").otherwise("entered"))
+        .when(F.col("position").isNull(), F.when(F.col("size") < F.col("previous_position"), "unknown").otherwise("left"))
+        .when(F.col("position") < F.col("previous_position"), "up")
+        .when(F.col("position") > F.col("previous_position"), "down")
+        .otherwise("same")
+    )
+    return both.join(runs, k).select(*k, "code", "previous_run_id", "position", "previous_position", change.alias("change"))
+
+
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    """How the shop's prices moved from week to week per category, whichever products were captured in a week."""
+    t = Tables(spark, root)
+    links = L.with_url(L.product_links(L.listing_links(P.listing_captures(t.listing_pages))))
+    return prices.weekly_index(prices.priced_captures(t.product_pages), links)
+
+
+def legacy_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Each field of the legacy records beside the values that captures of the same URL give now.
+
+    Records of URLs without a usable capture are left out. Missing values count as empty texts.
+    """
+    t = Tables(spark, root)
+    fields = [*VALUES, "about_text"]
+    written = B.silver_rows(t.bronze_files).where("url IS NOT NULL").select("source_file", "record_no", "url", *VALUES)
+    texts = t.about_files.groupBy("file_name").agg(F.max("content").alias("about_text"))
+    written = written.withColumn("file_name", F.concat(F.lit("about_item/"), C.product_id(F.col("url")), F.lit(".txt"))).join(texts, "file_name", "left")
+
+    pages = t.product_pages.join(written.select("url").distinct(), "url", "left_semi")
+    captured = P.apply_overrides(P.product_fields(P.kept(P.product_rows(pages, usable_only=True))))
+    # Copies and repeated captures give no new values, so they go before a URL's values meet.
+    values = _by_field(captured, ["url"], fields, "value").distinct().groupBy("url", "field").agg(F.sort_array(F.collect_list("value")).alias("captured"))
+    records = _by_field(written, ["source_file", "record_no", "url"], fields, "legacy").join(values, ["url", "field"])
+    return records.select("source_file", "record_no", "field", "legacy", "captured", F.array_contains("captured", F.col("legacy")).alias("agrees"))
+
+
+def _by_field(rows: DataFrame, keys: list[str], fields: list[str], value: str) -> DataFrame:
+    """One row for each field, with '' for null."""
+    return rows.select(*keys, *(F.coalesce(name, F.lit("")).alias(name) for name in fields)).unpivot(keys, fields, "field", value)

@@ -183,11 +183,6 @@ def incremental_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_view(rows: DataFrame) -> DataFrame:
     """Numeric price amount and currency, numeric rating, and 'N/A' as null."""
-    price = F.col("price")
-    amount_text = F.regexp_replace(F.regexp_extract(price, r"(?s)^(.*) [^ ]*\z", 1), ",", "")
-    has_space = price.contains(" ")
-    amount = F.when(has_space & amount_text.rlike(r"^[0-9]+(\.[0-9]{0,2})?\z"), amount_text.try_cast("decimal(12,2)"))
-    currency = F.when(has_space, F.regexp_extract(price, r"(?s) ([^ ]*)\z", 1))
     rating = F.regexp_replace(F.col("rating"), r"^([^,]*),", "$1.")
     rating_ok = rating.rlike(r"^[0-9]+(\.[0-9]+)?\z")
     rating_num = F.when(rating_ok, rating.try_cast("double"))
@@ -199,7 +194,7 @@ def typed_view(rows: DataFrame) -> DataFrame:
     return rows.select(
         "category", "id",
         na("title").alias("title"), na("brand").alias("brand"), na("color").alias("color"),
-        amount.cast("decimal(12,2)").alias("price_amount"), currency.alias("currency"), rating_val.alias("rating_value"),
+        C.price_amount(F.col("price")).alias("price_amount"), C.price_currency(F.col("price")).alias("currency"), rating_val.alias("rating_value"),
     )
 
 

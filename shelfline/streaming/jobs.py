@@ -9,15 +9,16 @@ stops; the same code runs continuously with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfline.functions import columns as C
 from shelfline.operators import bronze as B
 from shelfline.operators import ingest as I
 from shelfline.operators import links as L
 from shelfline.operators import pages as P
-from shelfline.operators import passes
+from shelfline.operators import passes, prices
 from shelfline.session import checkpoint_root, prepare, scratch_path
 from shelfline.sources.tables import LISTING_PAGES, PRODUCT_PAGES, check_schema, read_table, table_path
 
@@ -265,3 +266,47 @@ def stream_listing_links(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(
         "snapshot_id bigint, run_id string, category string, page_no int, link_pos int, href string"
     ).parquet(f"{base}/out")
+
+
+def price_lows_stream(spark: SparkSession, source_path: str, out_path: str, checkpoint_path: str,
+                      max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
+    """Report every price below all earlier ones of its product, and correct the report when captures come late.
+
+    The state of a product and currency is its lows so far, which are few however often it is captured.
+    Each micro-batch writes the lows of the products it touches to a folder of its own; a repeated batch
+    replaces its folder. ``read_price_lows`` takes each product's latest.
+    """
+    priced = prices.priced_captures(_stream(spark, source_path, PRODUCT_PAGES, max_files_per_trigger))
+    numbers = priced.select(
+        "url", "currency", "snapshot_id", F.unix_micros("fetched_at").alias("fetched_us"), (F.col("price_amount") * 100).cast("bigint").alias("cents")
+    )
+    lows = numbers.groupBy("url", "currency").applyInPandasWithState(prices.update_lows, prices.LOWS, prices.LOWS_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def publish(df, batch_id):
+        df.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    query = (
+        lows.writeStream.outputMode("update").foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    )
+    _run(query, stop_after_batches)
+
+
+def read_price_lows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The lows reported so far, one row per capture."""
+    schema = f"{prices.LOWS}, batch_id bigint"
+    reported = _read_or_none(spark, out_path, schema)
+    if reported is None:
+        reported = spark.createDataFrame([], schema)
+    latest = F.rank().over(Window.partitionBy("url", "currency").orderBy(F.desc("batch_id")))
+    amount = lambda cents: (F.col(cents).cast("decimal(14,0)") / 100).cast("decimal(12,2)")
+    return reported.withColumn("age", latest).where("age = 1 AND cents_before > 0").select(
+        "snapshot_id", "url", F.timestamp_micros("fetched_us").alias("fetched_at"), "currency",
+        amount("cents").alias("price_amount"), amount("cents_before").alias("lowest_before"),
+    )
+
+
+def stream_price_lows(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(prepare(spark), "price-lows")
+    price_lows_stream(spark, table_path(root, "product_pages"), f"{base}/out", f"{base}/checkpoint")
+    return read_price_lows(spark, f"{base}/out")
