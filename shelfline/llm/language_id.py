@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.tables import batch_of, rows_of
@@ -124,17 +124,24 @@ class ContextTrees:
         return self.langs[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
-def train(docs: DataFrame, finest: int = 250_000) -> ContextTrees:
-    """Count byte contexts per language over all rows of ``docs`` (text, lang) that have both.
+def _sample(docs: DataFrame, most: int) -> DataFrame:
+    """lang and text of ``most`` different texts of each language, or all of them: those with the smallest hashes."""
+    rows = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
+    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
+    last = rows.select("lang", "hash", rank.alias("rank")).where(F.col("rank") <= most).groupBy("lang").agg(F.max("hash").alias("last"))
+    # One row for each language.
+    return rows.join(F.broadcast(last), "lang").where("hash <= last").dropDuplicates(["lang", "hash"]).select("lang", "text")
 
-    Occurrences and successors of contexts are counted over all of their bytes. Of these, a tree keeps
-    the grams and contexts that make up at least one in ``finest`` bytes of their language, so each
-    level holds at most ``finest`` of either whatever the size of the corpus; a rarer gram is coded
-    as one that its context has not seen. Without rows the trees know no language.
+
+def train(docs: DataFrame, texts_per_language: int = 5000) -> ContextTrees:
+    """Learn the languages from ``docs`` (text, lang); rows without either are ignored.
+
+    The trees are fitted on at most ``texts_per_language`` different texts of each language, so that their
+    size does not follow that of the corpus. They hold every context and every successor of these texts.
+    The choice follows the texts' hashes alone. Without rows the trees know no language.
     """
     counted = (
-        docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-        .select("lang", "text")
+        _sample(docs, texts_per_language)
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -142,10 +149,8 @@ def train(docs: DataFrame, finest: int = 250_000) -> ContextTrees:
     levels = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")) for k in range(ORDER + 1))))
     grams = counted.select("lang", "n", levels.alias("level")).groupBy("lang", "level.k", "level.key").agg(F.sum("n").alias("n")).checkpoint()
     contexts = grams.groupBy("lang", "k", F.shiftright("key", 8).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    totals = grams.where("k = 0").groupBy("lang").agg(F.sum("n").alias("total"))
-    often = lambda rows: rows.join(totals, "lang").where(F.col("n") * finest >= F.col("total")).drop("total").toArrow()
-    kept = often(grams)
-    return ContextTrees(sorted(set(kept["lang"].to_pylist())), kept, often(contexts))
+    kept = grams.toArrow()
+    return ContextTrees(sorted(set(kept["lang"].to_pylist())), kept, contexts.toArrow())
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
