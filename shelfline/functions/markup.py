@@ -283,6 +283,11 @@ def read_listing(html: str) -> dict:
     return {"hrefs": hrefs, "has_next": has_next, "buttons": _buttons(tree.elements)}
 
 
+def read_links(html: str) -> dict:
+    """The hrefs of all links on the page that have one."""
+    return {"hrefs": [el.attrs["href"] for el in parse(html).elements if el.tag == "a" and el.attrs.get("href")]}
+
+
 def _about_list(elements) -> Element | None:
     # First ul that is a later sibling of an h3 whose text contains 'About this item'.
     for el in elements:

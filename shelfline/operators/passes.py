@@ -47,6 +47,7 @@ PRODUCT_FIELDS = [
     T.StructField("buttons", T.ArrayType(BUTTON)),
 ]
 
+LINK_FIELDS = [T.StructField("hrefs", T.ArrayType(T.StringType()))]
 TITLE_FIELDS = [T.StructField("has_title", T.BooleanType())]
 TITLE_TEXT_FIELDS = [T.StructField("title_raw", T.StringType())]
 
@@ -111,6 +112,11 @@ def product_pass(df: DataFrame, html_col: str = "html", parse_col: str | None =
     return _run_pass(spread(df), html_col, PRODUCT_FIELDS, markup.read_product, parse_col)
 
 
+def link_pass(df: DataFrame, html_col: str = "html") -> DataFrame:
+    """Adds hrefs (of every link on the page, in document order); drops html."""
+    return _run_pass(spread(df), html_col, LINK_FIELDS, markup.read_links, None)
+
+
 def title_probe(df: DataFrame, html_col: str = "html", parse_col: str | None = None) -> DataFrame:
     """Adds has_title (an element with id 'productTitle' exists); drops html. Builds no tree."""
 

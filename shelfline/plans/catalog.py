@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import columns as C
 from shelfline.operators import bronze as B
-from shelfline.operators import classifier, history
+from shelfline.operators import classifier, history, link_graph
 from shelfline.operators import ingest as I
 from shelfline.operators import links as L
 from shelfline.operators import pages as P
-from shelfline.operators import prices
+from shelfline.operators import passes, prices
 from shelfline.plans import common
 from shelfline.plans.common import Tables
 
@@ -159,6 +159,26 @@ def shelf_moves(spark: SparkSession, root: str) -> DataFrame:
     return both.join(runs, k).select(*k, "code", "previous_run_id", "position", "previous_position", change.alias("change"))
 
 
+def link_rank(spark: SparkSession, root: str) -> DataFrame:
+    """All known products by how much the shop's own product pages link to them, also those never captured.
+
+    Products are told apart by their code. Each one's newest usable capture gives its links.
+    """
+    t = Tables(spark, root)
+    coded = lambda urls: urls.select(C.dp_code(F.col("url")).alias("code"), "url").where("code IS NOT NULL")
+    latest = _usable_span(t).select(C.dp_code(F.col("url")).alias("code"), "last").where("code IS NOT NULL").groupBy("code").agg(F.max("last").alias("last"))
+    latest = I.materialise(latest.select("code", F.col("last.snapshot_id").alias("snapshot_id")))
+    pages = t.product_pages.select("snapshot_id", "html").join(latest, "snapshot_id", "left_semi")
+    hrefs = passes.link_pass(pages).dropDuplicates(["snapshot_id"]).join(latest, "snapshot_id").select("code", F.explode("hrefs").alias("href"))
+    links = I.materialise(L.with_url(L.product_links(hrefs)).select("code", C.dp_code(F.col("url")).alias("target"), "url").where("target IS NOT NULL").distinct())
+
+    listed = L.with_url(L.product_links(L.listing_links(P.listing_captures(t.listing_pages))))
+    known = coded(t.product_pages.select("url")).union(coded(listed)).union(links.select("target", "url")).groupBy("code").agg(F.min("url").alias("url"))
+    known = known.join(latest.select("code", F.lit(True).alias("captured")), "code", "left").withColumn("captured", F.coalesce("captured", F.lit(False)))
+    ranked = link_graph.rank(known.select("code"), links.where("code != target").select("code", "target").distinct())
+    return known.join(ranked, "code").select("code", "url", "rank", "links_in", "captured")
+
+
 def price_index(spark: SparkSession, root: str) -> DataFrame:
     """How the shop's prices moved from week to week per category, whichever products were captured in a week."""
     t = Tables(spark, root)
