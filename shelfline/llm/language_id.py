@@ -22,6 +22,7 @@ from shelfline.llm.tables import batch_of, rows_of
 
 ORDER = 3
 UNKNOWN = "und"
+_PARTS = 256  # of a language's texts, when some are chosen for training
 _PREDICTED = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -127,8 +128,10 @@ class ContextTrees:
 def _sample(docs: DataFrame, most: int) -> DataFrame:
     """lang and text of ``most`` different texts of each language, or all of them: those with the smallest hashes."""
     rows = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
-    last = rows.select("lang", "hash", rank.alias("rank")).where(F.col("rank") <= most).groupBy("lang").agg(F.max("hash").alias("last"))
+    first = lambda found, *group: found.withColumn("rank", F.dense_rank().over(Window.partitionBy(*group).orderBy("hash"))).where(F.col("rank") <= most)
+    # Part by part at first, so that the last choice within a language is among a fixed number of hashes.
+    parted = first(rows.select("lang", "hash", F.pmod("hash", F.lit(_PARTS)).alias("part")), "lang", "part").select("lang", "hash").distinct()
+    last = first(parted, "lang").groupBy("lang").agg(F.max("hash").alias("last"))
     # One row for each language.
     return rows.join(F.broadcast(last), "lang").where("hash <= last").dropDuplicates(["lang", "hash"]).select("lang", "text")
 
