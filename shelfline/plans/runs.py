@@ -9,6 +9,9 @@ once, from the saved captures of all runs.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,24 +114,46 @@ def bronze_append(spark: SparkSession, root: str, run_id: str | None = None) ->
 _materialise = I.materialise
 
 
+def _runs_in_parts(t: Tables) -> list[list[str]]:
+    """All runs in time order, cut into about as many parts as a part has runs."""
+    order = common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq")
+    runs = [run for (run,) in order.select("run_id").collect()]
+    return [list(part) for part in itertools.batched(runs, math.isqrt(len(runs)) or 1)]
+
+
 def replayed_saves(t: Tables, cap: int = 20) -> DataFrame:
     """What each run saves when all runs are replayed in time order, without the extracted fields.
 
     Only keys take part: a run's saves are appended to a table that the next run reads to skip them.
+    Before a part of the runs begins, what the parts before it saved is taken out of all its candidates
+    at once. So a run reads only the saves of its own part, however long the history is.
     """
-    path, candidates_path = scratch_path(t.spark, "saves"), scratch_path(t.spark, "candidates")
-    none = t.spark.createDataFrame([], SAVES)
-    none.write.parquet(path)
+    spark = t.spark
+    saves_path, candidates_path = scratch_path(spark, "saves"), scratch_path(spark, "candidates")
+    none = spark.createDataFrame([], SAVES)
+    none.write.parquet(f"{saves_path}/part=0")
     found = common.successes(t)
     found.repartition("run_id").write.partitionBy("run_id").parquet(candidates_path)
-    candidates = t.spark.read.schema(found.schema).parquet(candidates_path)
-    for run, seq in common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").select("run_id", "run_seq").collect():
-        earlier = t.spark.read.schema(SAVES).parquet(path).select("category", "id")
-        # Only the folder of this run is read.
-        new = candidates.where(F.col("run_id") == run).join(earlier, ["category", "id"], "left_anti")
-        saved = I.category_cap(new, cap).withColumn("run_seq", F.lit(seq))
-        saved.select(*none.columns).write.mode("append").parquet(path)
-    return t.spark.read.schema(SAVES).parquet(path)
+    candidates = spark.read.schema(found.schema).parquet(candidates_path)
+
+    seq = 0
+    for number, runs in enumerate(_runs_in_parts(t), 1):
+        part_path, new_path = f"{saves_path}/part={number}", f"{candidates_path}-{number}"
+        # Merged, not broadcast: each broadcast takes megabytes of the driver, however few its rows are.
+        saved_before = spark.read.schema(SAVES).parquet(saves_path).select("category", "id").hint("merge")
+        new = candidates.where(F.col("run_id").isin(runs)).join(saved_before, ["category", "id"], "left_anti")
+        new.select(*found.columns).repartition("run_id").write.partitionBy("run_id").parquet(new_path)
+        new = spark.read.schema(found.schema).parquet(new_path)
+        none.write.parquet(part_path)
+        for run in runs:
+            seq += 1
+            # Only the folder of this run is read. Its keys are few enough for one task, which needs no shuffle
+            # (an anti-join would be moved below coalesce, and shuffle).
+            earlier = spark.read.schema(SAVES).parquet(part_path).select("category", "id", F.lit(True).alias("held"))
+            listed = new.where(F.col("run_id") == run).coalesce(1).join(earlier.coalesce(1).hint("merge"), ["category", "id"], "left")
+            saved = I.category_cap(listed.where("held IS NULL"), cap)
+            saved.withColumn("run_seq", F.lit(seq)).select(*none.columns).write.mode("append").parquet(part_path)
+    return spark.read.schema(SAVES).parquet(saves_path).select(*none.columns)
 
 
 def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: str | None = None) -> DataFrame:

@@ -314,3 +314,19 @@ def test_sketches_read_only_new_days(spark, tmp_path):
         counts += [r.approx_ids for r in listings.approx_distinct_ids(spark, root, sketch_path=path).collect()]
     assert counts == [70, 100]
     assert spark.read.parquet(path).agg(F.count_distinct("day")).first()[0] == 3
+
+
+def test_replay_broadcasts_nothing_for_its_runs(spark, tmp_path, monkeypatch):
+    # Five products on nine runs' listings, one saved by each run until none is left.
+    listing = [(i, f"r{i}", "jeans", 1, ts(i, 1), ts(i, 1), listing_html([])) for i in range(1, 10)]
+    root = write_tables(spark, str(tmp_path / "t"), listing_pages=listing)
+    found = [(f"r{i}", "jeans", f"p{n}", url(n), 1, n, n) for i in range(1, 10) for n in range(1, 6)]
+    rows = spark.createDataFrame(found, "run_id string, category string, id string, url string, page_no int, link_pos int, snapshot_id long")
+    monkeypatch.setattr(runs.common, "successes", lambda t: rows)
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")
+    try:
+        saves = keyed(runs.replayed_saves(runs.Tables(spark, root), cap=1), "run_seq", "run_id", "id", "save_no")
+    finally:
+        spark.conf.unset(limit)
+    assert saves == [(i, f"r{i}", f"p{i}", 1) for i in range(1, 6)]
