@@ -160,20 +160,26 @@ def history_replay(spark: SparkSession, root: str, cap: int = 20, bronze_path: s
     """Replay every run in time order with the cap; each run skips products saved before it.
 
     Only the captures that a run saves are parsed, those of all runs in one pass. The runs are then
-    written one after another, so a replay that stops leaves the runs before that point. They replace
-    their (category, run_id) partitions, so a replay can be repeated on the same ``bronze_path`` and gives
-    the same table.
+    written in time order, part by part (two to four runs are written singly or in pairs, 400 in parts of
+    20), so a replay that stops leaves the parts before that point. They replace their (category, run_id)
+    partitions, so a replay can be repeated on the same ``bronze_path`` and gives the same table.
     """
     t = Tables(spark, root)
     path = bronze_path or scratch_path(spark, "bronze-history")
-    saves = replayed_saves(t, cap)
-    rows = _materialise(I.attach_fields(saves, I.capture_fields(saves, t.product_pages), extra=("run_id", "save_no", "run_seq")))
+    saves, parts = replayed_saves(t, cap), _runs_in_parts(t)
+    part = F.floor((F.col("run_seq") - 1) / max(map(len, parts), default=1)).cast("int")
+    found = I.attach_fields(saves, I.capture_fields(saves, t.product_pages), extra=("run_id", "save_no", "run_seq")).withColumn("part", part)
+    rows_path = scratch_path(spark, "replayed")
+    found.repartition("part").write.partitionBy("part").parquet(rows_path)
+    rows = spark.read.schema(found.schema).parquet(rows_path)
+    keys = ["category", "run_id"]
     existing = read_bronze(spark, path)
-    held = set() if existing is None else {tuple(row) for row in existing.select("category", "run_id").distinct().collect()}
-    new = {tuple(row) for row in rows.select("category", "run_id").distinct().collect()}
-    for (run,) in common.run_order(t.listing_pages.select("run_id", "fetched_at")).orderBy("run_seq").select("run_id").collect():
-        B.write_partitions(rows.where(F.col("run_id") == run).select(*BRONZE_SCHEMA.names), path, ["category", "run_id"])
-        B.empty_partitions(spark, path, BRONZE_SCHEMA, [{"category": c, "run_id": r} for c, r in held - new if r == run])
+    stale = [] if existing is None else [row.asDict() for row in existing.select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti").collect()]
+    for number, runs in enumerate(parts):
+        # Only the folder of this part is read.
+        new = rows.where(F.col("part") == number).select(*BRONZE_SCHEMA.names)
+        B.write_partitions(new.repartition(*keys), path, keys)
+        B.empty_partitions(spark, path, BRONZE_SCHEMA, [values for values in stale if values["run_id"] in runs])
     return read_bronze(spark, path).select(*SAVED, "save_no", "run_seq")
 
 
