@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators import pages as P
-from shelfline.session import checkpoint_root
+from shelfline.session import checkpoint_root, scratch_path
 
 SAVED_COLS = [
     "category", "id", "url", "title", "price", "rating", "brand", "color", "facts",
@@ -83,13 +83,23 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Cut lineage with a table of the rows, whose size Spark then knows.
+
+    So a join with captured pages sends few rows to the pages, and shuffles the pages only for many rows.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved_rows(chosen: DataFrame, product_pages: DataFrame, extra=("run_id",)) -> DataFrame:
     """Attach extracted fields to chosen (category, id, url, snapshot_id, ...) rows.
 
-    ``chosen`` feeds both the semi-join and the final join; it is checkpointed
-    first so the passes behind it run once.
+    ``chosen`` feeds both the semi-join and the final join; it is stored first so
+    the passes behind it run once.
     """
-    chosen = materialise(chosen)
+    chosen = stored(chosen)
     fields = capture_fields(chosen, product_pages)
     return attach_fields(chosen, fields, extra)
 

@@ -330,3 +330,10 @@ def test_replay_broadcasts_nothing_for_its_runs(spark, tmp_path, monkeypatch):
     finally:
         spark.conf.unset(limit)
     assert saves == [(i, f"r{i}", f"p{i}", 1) for i in range(1, 6)]
+
+
+def test_few_stored_rows_go_to_the_pages(spark, root):
+    few = spark.range(5_000_000).where("id < 3").withColumnRenamed("id", "snapshot_id")
+    pages = runs.Tables(spark, root).product_pages
+    plan = runs.I.capture_fields(runs.I.stored(few), pages.unionAll(pages))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
