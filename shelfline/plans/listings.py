@@ -62,18 +62,27 @@ def new_links(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_CAPTURES_AT_ONCE = 1000
+
+
 def link_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every (new link, capture of its url) pair, with the capture's health and title presence.
 
-    The pair count of a URL is its links times its captures; adaptive
-    execution splits a skewed URL's join partition.
+    The pair count of a URL is its links times its captures. The captures of a
+    URL with very many are dealt to parts, each of which meets all links of the
+    URL, so that its pairs are made by many tasks.
     """
     t = Tables(spark, root)
     links = L.new_links(common.cutoff(t), common.legacy_seen(t)).drop("snapshot_id", "fetched_at")
     caps = P.product_usability(t.product_pages, probe_errors=True).select(
         "url", "snapshot_id", F.col("fetched_at").alias("capture_at"), "status", "has_title"
     )
-    return links.join(caps, "url").select(
+    # One row for each URL with over a thousand captures: few, however large the table is.
+    n_parts = F.ceil(F.count(F.lit(1)) / _CAPTURES_AT_ONCE).cast("int").alias("n_parts")
+    dealt = F.broadcast(t.product_pages.groupBy("url").agg(n_parts).where("n_parts > 1"))
+    links = links.join(dealt, "url", "left").withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1)))
+    caps = caps.join(dealt, "url", "left").withColumn("part", F.pmod(F.hash("snapshot_id"), F.coalesce("n_parts", F.lit(1))))
+    return links.join(caps, ["url", "part"]).select(
         "run_id", "category", "page_no", "link_pos", "id", "snapshot_id",
         F.col("capture_at").alias("fetched_at"), "status", "has_title",
     )

@@ -337,3 +337,22 @@ def test_few_stored_rows_go_to_the_pages(spark, root):
     pages = runs.Tables(spark, root).product_pages
     plan = runs.I.capture_fields(runs.I.stored(few), pages.unionAll(pages))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_pairs_of_a_much_captured_url_are_made_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    listing = [(1, "r1", "jeans", 1, ts(1, 1), ts(1, 1), listing_html([href(1), href(1), href(2)]))]
+    products = [(n, url(1), ts(1, 2), ts(1, 2), None) for n in range(4500)] + [(9000, url(2), ts(1, 2), ts(1, 2), None)]
+    root = write_tables(spark, str(tmp_path / "t"), listing_pages=listing, product_pages=products)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        pairs = listings.link_pages(spark, root).groupBy("link_pos", F.spark_partition_id().alias("task")).agg(F.count_distinct("snapshot_id").alias("n"), F.count("*").alias("rows")).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [sum(r["n"] for r in pairs if r["link_pos"] == k) for k in (1, 2, 3)] == [4500, 4500, 1]
+    assert sum(r["rows"] for r in pairs) == 9001
+    assert len({r["task"] for r in pairs if r["link_pos"] == 1}) > 1
