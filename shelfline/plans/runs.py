@@ -254,9 +254,9 @@ def cross_category_products(spark: SparkSession, root: str) -> DataFrame:
 
 def saved_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    hist = replayed_saves(t).groupBy("category").agg(F.count(F.lit(1)).alias("saved"))
-    cats = t.category_nodes.select("category").unionByName(hist.select("category")).distinct()
-    return cats.join(hist, "category", "left").select("category", F.coalesce("saved", F.lit(0)).cast("bigint").alias("saved"))
+    # Added up, not joined: a configured category counts as a row that saved nothing.
+    rows = t.category_nodes.select("category", F.lit(0).alias("saved")).unionByName(replayed_saves(t).select("category", F.lit(1).alias("saved")))
+    return rows.groupBy("category").agg(F.sum("saved").alias("saved"))
 
 
 def asset_paths(spark: SparkSession, root: str) -> DataFrame:

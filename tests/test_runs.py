@@ -332,6 +332,23 @@ def test_replay_broadcasts_nothing_for_its_runs(spark, tmp_path, monkeypatch):
     assert saves == [(i, f"r{i}", f"p{i}", 1) for i in range(1, 6)]
 
 
+@pytest.mark.parametrize("job, expected", [
+    (runs.saved_counts, [("jeans", 2), ("tees", 0)]),
+])
+def test_saves_are_counted_without_tables_for_every_task(spark, tmp_path, monkeypatch, job, expected):
+    listing = [(i, f"r{i}", "jeans", 1, ts(i, 1), ts(i, 1), listing_html([])) for i in (1, 2)]
+    root = write_tables(spark, str(tmp_path / "t"), listing_pages=listing, category_nodes=[("jeans", "n:1", 1), ("tees", "n:2", 2)])
+    saves = spark.createDataFrame([("jeans", f"p{i}", url(i), i, 1, i, f"r{i}") for i in (1, 2)], runs.SAVES)
+    monkeypatch.setattr(runs, "replayed_saves", lambda t: saves)
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1m")  # a hash table for a join takes more, however few its rows are
+    try:
+        rows = [tuple(r[c] for c in ("run_id", "category", "saved") if c in r) for r in job(spark, root).collect()]
+    finally:
+        spark.conf.unset(limit)
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+
+
 def test_few_stored_rows_go_to_the_pages(spark, root):
     few = spark.range(5_000_000).where("id < 3").withColumnRenamed("id", "snapshot_id")
     pages = runs.Tables(spark, root).product_pages
