@@ -9,6 +9,7 @@ once, from the saved captures of all runs.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 
@@ -391,34 +392,26 @@ def link_funnel(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and capture span per run and category, and per run (category null).
+
+    All measures are added up from one list of rows, so no table of groups is joined or sent to every task.
+    """
     t = Tables(spark, root)
-    k = ["run_id", "category"]
     caps = P.one_per_capture(t.listing_pages.select("snapshot_id", "run_id", "category", "fetched_at"))
-    runs = caps.select("run_id").distinct()
-    groups = runs.crossJoin(F.broadcast(t.category_nodes.select("category"))).unionByName(caps.select(*k)).distinct()
-    cut = _materialise(common.cutoff(t))
-    used = cut.where("used")
-    links = L.product_links(L.listing_links(used))
-    hist = replayed_saves(t)
-    span = F.floor((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / F.lit(1_000_000)).cast("bigint")
+    used = common.cutoff(t).where("used")
+    links = F.size(F.filter("hrefs", L.is_product_href))
+    configured = caps.select("run_id").distinct().crossJoin(F.broadcast(t.category_nodes.select("category")))
     parts = [
-        hist.groupBy(*k).agg(F.count(F.lit(1)).alias("saved")),
-        used.groupBy(*k).agg(F.count(F.lit(1)).alias("pages_used")),
-        links.groupBy(*k).agg(F.count(F.lit(1)).alias("product_links")),
-        caps.groupBy(*k).agg(span.alias("span_seconds")),
+        configured,
+        caps.select("run_id", "category", "fetched_at"),
+        used.select("run_id", "category", F.lit(1).alias("pages_used"), links.alias("product_links")),
+        replayed_saves(t).select("run_id", "category", F.lit(1).alias("saved")),
     ]
-    out = groups
-    for p in parts:
-        out = out.join(p, k, "left")
-    counts = ["saved", "pages_used", "product_links"]
-    per_cat = out.select(*k, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts], "span_seconds")
-    run_span = caps.groupBy("run_id").agg(span.alias("span_seconds"))
-    per_run = (
-        per_cat.groupBy("run_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
-        .join(run_span, "run_id", "left")
-        .select("run_id", F.lit(None).cast("string").alias("category"), *counts, "span_seconds")
-    )
-    return per_cat.unionByName(per_run)
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    span = F.floor((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / F.lit(1_000_000)).cast("bigint")
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("saved", "pages_used", "product_links")]
+    groups = [["run_id", "category"], ["run_id"]]
+    return rows.groupingSets([[F.col(c) for c in g] for g in groups], "run_id", "category").agg(*counts, span.alias("span_seconds"))
 
 
 def spread_facts(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -334,6 +334,7 @@ def test_replay_broadcasts_nothing_for_its_runs(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("job, expected", [
     (runs.saved_counts, [("jeans", 2), ("tees", 0)]),
+    (runs.run_summary, [("r1", None, 1), ("r1", "jeans", 1), ("r1", "tees", 0), ("r2", None, 1), ("r2", "jeans", 1), ("r2", "tees", 0)]),
 ])
 def test_saves_are_counted_without_tables_for_every_task(spark, tmp_path, monkeypatch, job, expected):
     listing = [(i, f"r{i}", "jeans", 1, ts(i, 1), ts(i, 1), listing_html([])) for i in (1, 2)]
