@@ -283,8 +283,10 @@ def image_status(spark: SparkSession, root: str) -> DataFrame:
 
 def _last_save(hist: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per id, the last save: by run_seq, then the category's list_order (unconfigured last, by name), then save_no."""
-    order = nodes.select("category", "list_order")
-    h = hist.join(F.broadcast(order), "category", "left")  # category_nodes is a fixed, small config table
+    # The few configured categories travel as one row with a map: a join on category would build a hash table of megabytes.
+    places = nodes.where("category IS NOT NULL").groupBy("category").agg(F.max("list_order").alias("list_order"))
+    order = places.agg(F.map_from_entries(F.collect_list(F.struct("category", "list_order"))).alias("_order"))
+    h = hist.crossJoin(F.broadcast(order)).withColumn("list_order", F.try_element_at("_order", "category")).drop("_order")
     key = F.struct(
         "run_seq",
         F.col("list_order").isNull().alias("_unconfigured"),

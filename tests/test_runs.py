@@ -350,6 +350,20 @@ def test_saves_are_counted_without_tables_for_every_task(spark, tmp_path, monkey
     assert sorted(rows, key=str) == sorted(expected, key=str)
 
 
+def test_last_save_follows_the_order_of_categories(spark, tmp_path, monkeypatch):
+    root = write_tables(spark, str(tmp_path / "t"), category_nodes=[("jeans", "n:1", 2), ("tees", "n:2", 1)])
+    saves = [("a", "tees", 1, 1), ("a", "jeans", 1, 1), ("b", "other", 1, 1), ("b", "jeans", 1, 2), ("c", "other", 1, 1), ("c", "tees", 2, 1)]
+    rows = spark.createDataFrame(saves, "id string, category string, run_seq int, save_no int").selectExpr("*", "category AS about_text")
+    monkeypatch.setattr(runs, "history_replay", lambda spark, root: rows)
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1m")  # a hash table for a join takes more, however few its rows are
+    try:
+        stored = keyed(runs.about_text_sink(spark, root), "id", "about_text")
+    finally:
+        spark.conf.unset(limit)
+    assert stored == [("a", "jeans"), ("b", "other"), ("c", "tees")]
+
+
 def test_few_stored_rows_go_to_the_pages(spark, root):
     few = spark.range(5_000_000).where("id < 3").withColumnRenamed("id", "snapshot_id")
     pages = runs.Tables(spark, root).product_pages
