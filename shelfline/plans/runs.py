@@ -122,18 +122,20 @@ def _runs_in_parts(t: Tables) -> list[list[str]]:
     return [list(part) for part in itertools.batched(runs, math.isqrt(len(runs)) or 1)]
 
 
-def replayed_saves(t: Tables, cap: int = 20) -> DataFrame:
+def replayed_saves(t: Tables, cap: int = 20, found: DataFrame | None = None) -> DataFrame:
     """What each run saves when all runs are replayed in time order, without the extracted fields.
 
     Only keys take part: a run's saves are appended to a table that the next run reads to skip them.
     Before a part of the runs begins, what the parts before it saved is taken out of all its candidates
     at once. So a run reads only the saves of its own part, however long the history is.
+
+    ``found`` are the successes of all runs, if the caller has them.
     """
     spark = t.spark
     saves_path, candidates_path = scratch_path(spark, "saves"), scratch_path(spark, "candidates")
     none = spark.createDataFrame([], SAVES)
     none.write.parquet(f"{saves_path}/part=0")
-    found = common.successes(t)
+    found = common.successes(t) if found is None else found
     found.repartition("run_id").write.partitionBy("run_id").parquet(candidates_path)
     candidates = spark.read.schema(found.schema).parquet(candidates_path)
 
@@ -188,9 +190,12 @@ def history_replay_capped(spark: SparkSession, root: str) -> DataFrame:
     return history_replay(spark, root)
 
 
-def ingested_saves(t: Tables) -> DataFrame:
-    """Uncapped ingest of all runs, without the extracted fields: each (category, id) once, from its earliest saving run."""
-    fs = common.successes(t)
+def ingested_saves(t: Tables, found: DataFrame | None = None) -> DataFrame:
+    """Uncapped ingest of all runs, without the extracted fields: each (category, id) once, from its earliest saving run.
+
+    ``found`` are the successes of all runs, if the caller has them.
+    """
+    fs = common.successes(t) if found is None else found
     order = common.run_order(t.listing_pages.select("run_id", "fetched_at"))
     fs = fs.join(order, "run_id")
     first = fs.groupBy("category", "id").agg(F.min(F.struct("run_start", "run_id", "url", "snapshot_id")).alias("_f"))
@@ -335,9 +340,10 @@ def silver_overwrite(spark: SparkSession, root: str, category: str | None = None
     t = Tables(spark, root)
     k = category or common.first_category(t)
     path = silver_path or scratch_path(spark, "silver")
-    ingested = ingested_products(t).select(*SAVED)
+    found = I.stored(common.successes(t))
+    ingested = I.saved_rows(ingested_saves(t, found), t.product_pages).select(*SAVED)
     ingested.write.mode("overwrite").partitionBy("category").parquet(path)
-    saves = replayed_saves(t).where(F.col("category") == k)
+    saves = replayed_saves(t, found=found).where(F.col("category") == k)
     overwrite_category(I.saved_rows(saves, t.product_pages).select(*SAVED), path, k)
     return spark.read.schema(ingested.schema).parquet(path).select("category", "id", "run_id")
 

@@ -234,6 +234,13 @@ def test_silver_overwrite_replaces_one_category(spark, root, tmp_path, category)
     assert got == expected
 
 
+def test_silver_overwrite_searches_the_captures_once(spark, root, monkeypatch):
+    successes, calls = runs.common.successes, []
+    monkeypatch.setattr(runs.common, "successes", lambda t: calls.append(t) or successes(t))
+    assert runs.silver_overwrite(spark, root).count() > 0
+    assert len(calls) == 1
+
+
 def test_image_jobs(spark, tmp_path):
     import hashlib
 
